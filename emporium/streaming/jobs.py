@@ -49,7 +49,7 @@ def run_to_end(stream: DataFrame, wh: Warehouse, name: str, batch_fn: Callable[[
                mode: str = "append") -> None:
     """Runs a stream until its input is drained (``availableNow``), resuming from its checkpoint."""
     q = (stream.writeStream.outputMode(mode).foreachBatch(batch_fn)
-         .option("checkpointLocation", wh.path("streams", f"{name}/_checkpoint"))
+         .option("checkpointLocation", wh.path("checkpoints", name))
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
