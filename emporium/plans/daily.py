@@ -502,6 +502,7 @@ def write_report_day(spark: SparkSession, root: str, report: str = "ads_traffic_
 def run_business_day(spark: SparkSession, root: str, day: str = C.DEFAULT_DAY) -> DataFrame:
     """Ingest, dimensions, facts, summaries, reports and publishing for one business day."""
     run = DailyRun(spark, root)
+    run.ensure_raw()
     rows = run.run_day(day, rebuild=True)
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 

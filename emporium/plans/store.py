@@ -85,6 +85,11 @@ class Warehouse:
         return self.spark.read.parquet(p)
 
 
+def _with_dt(schema):
+    from pyspark.sql import types as T
+    return T.StructType(list(schema.fields) + [T.StructField("dt", T.DateType())])
+
+
 class WarehouseSources:
     """The raw layer of a warehouse in the shape of ``sources.landing.LandingSources``.
 
@@ -105,15 +110,23 @@ class WarehouseSources:
     def within(self, start: str, end: str) -> "WarehouseSources":
         return WarehouseSources(self.wh, (start, end))
 
+    def _read_or_empty(self, table: str, empty: DataFrame) -> DataFrame:
+        """A raw table, or an empty frame of its shape when nothing has been loaded into it yet."""
+        from pyspark.errors import AnalysisException
+        try:
+            return self.wh.read("ods", table)
+        except AnalysisException:
+            return empty
+
+    def _empty(self, schema) -> DataFrame:
+        return self.wh.spark.createDataFrame([], schema)
+
     def changes(self, table: str) -> DataFrame:
-        p = self.wh.path("ods", f"changes_{table}")
-        if not self.wh.exists(p):
-            empty = self.wh.spark.createDataFrame([], S.FEED_SCHEMA.add("dt", "date"))
-            return parse_changes(empty, table)
-        return self._window(self.wh.read("ods", f"changes_{table}"))
+        empty = parse_changes(self._empty(_with_dt(S.FEED_SCHEMA)), table)
+        return self._window(self._read_or_empty(f"changes_{table}", empty))
 
     def snapshot(self, table: str, start: str | None = None, end: str | None = None) -> DataFrame:
-        df = self.wh.read("ods", f"snapshot_{table}")
+        df = self._read_or_empty(f"snapshot_{table}", self._empty(_with_dt(S.snapshot_schema(table))))
         if start is not None:
             df = df.where(F.col("dt") >= F.lit(start).cast("date"))
         if end is not None:
@@ -121,4 +134,4 @@ class WarehouseSources:
         return df
 
     def log(self) -> DataFrame:
-        return self._window(self.wh.read("ods", "log"))
+        return self._window(self._read_or_empty("log", self._empty(_with_dt(S.LOG_SCHEMA))))
