@@ -281,11 +281,14 @@ class DailyRun:
         usku_daily = wh.read_days("dws", "dws_trade_user_sku_order_1d", day, day)
         usku_nd = wh.read_day("dws", "dws_trade_user_sku_order_nd", day)
         login_td = wh.read_day("dws", "dws_user_user_login_td", day)
+        # Before the first day of history nobody has logged in.
+        login_td_prev = (login_td.limit(0) if day == self.first_day
+                         else wh.read_day("dws", "dws_user_user_login_td", prev))
         return {
             "ads_traffic_stats_by_channel": R.traffic_stats_by_channel(
                 wh.read_days("dws", "dws_traffic_session_page_view_1d", start, day), day),
             "ads_page_path": R.page_path(self._fact_day("dwd_traffic_page_view_inc", day), day),
-            "ads_user_change": R.user_change(login_td, wh.read_day("dws", "dws_user_user_login_td", prev), day),
+            "ads_user_change": R.user_change(login_td, login_td_prev, day),
             "ads_user_retention": R.user_retention(login_td, day),
             "ads_user_stats": R.user_stats(login_td, day),
             "ads_user_action": R.user_action(
