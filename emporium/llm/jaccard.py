@@ -1,9 +1,10 @@
 """Documents that share most of their five-word shingles, by a vertically partitioned set-similarity join.
 
-Shingles have one global order: rare ones first, by counts over all documents in a table of fixed size, then by hash.
-Two sets that are similar enough must share a shingle among the first few of either set in that order, which gives the
-pairs worth comparing. The shingles are cut into fragments; each fragment counts its own part of a pair's overlap, and
-the parts are summed per pair. Counts only steer the order: any counts give the same links.
+Shingles have one global order, rare ones first, and are cut into fragments. A fragment holds its part of every set,
+counts in how many sets each shingle occurs, and drops those of a single set. Sets that share enough to have a partner
+are then paired by their first shared shingles; each fragment counts its part of a pair's overlap, and the parts are
+summed per pair. In a large class most sets resemble the text they were made from and little else, so every set is
+first compared with the most typical one it meets; what that leaves apart is paired in full.
 """
 
 from __future__ import annotations
@@ -20,60 +21,35 @@ from emporium.llm.exchange import PACKED, bucket_count, packed, unpacked
 from emporium.llm.scratch import stored
 from emporium.llm.words import U64, Words, mix, pieces
 
-#: Slots of the table of shingle counts (4 MB), sent in so many parts.
-COUNT_SLOTS, COUNT_PARTS = 1 << 20, 16
-#: Fragments of the global order; a set travels in so many rows.
-FRAGMENTS = 8
-
-
 NODE = "struct<n: int, digest: long>"
 
 
-def shingle_sets(texts: pa.Array, k: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Identity and sorted distinct shingle hashes of every text; A-Z count as a-z."""
-    for _, part in pieces(texts):
-        words = Words(part, fold_case=True)
-        _, hashes, own = words.runs(k)
-        for low, high in zip(own[:-1], own[1:], strict=True):
-            found = np.sort(hashes[low:high])
-            if len(found) > 1:
-                found = found[np.concatenate(([True], found[1:] != found[:-1]))]
-            yield int(np.add.reduce(mix(found + U64(77))).view(np.int64)) if len(found) else 0, found
-
-
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     """Class of near-duplicates of every document of ``docs(doc_id, text)``.
 
-    Returns ``doc_id``, ``n_shingles`` (distinct runs of ``k`` words; a shorter text is one run) and ``component_id``,
-    the smallest ``doc_id`` reachable over pairs whose overlap is at least ``percent`` % of their union. Texts that are
-    null or have no words have no shingles and no links. Every input row gives one row, repeated rows and null ids
-    included; a class is named by a null only if none of its documents has an id. Other columns are ignored.
+    Returns ``doc_id``, ``n_shingles`` (distinct runs of ``k`` words, A-Z as a-z; a shorter text is one run) and
+    ``component_id``, the smallest ``doc_id`` reachable over pairs whose overlap is at least ``percent`` % of their
+    union. Texts that are null or have no words have no shingles and no links. Every input row gives one row, repeated
+    rows and null ids included; a class is named by a null only if none of its documents has an id. Other columns are
+    ignored.
 
-    Texts with equal sets count once, so a group of copies costs one comparison. Equal sets are known by their size and
+    Texts with equal sets count once, so a group of copies costs no comparison. Equal sets are known by their size and
     a 64-bit digest; with 30 billion documents the chance that two different sets agree in both is a few percent.
     """
     docs = docs.select("doc_id", "text")
-    buckets = bucket_count(docs)
     known = stored(docs.mapInArrow(_identities(k), "doc_id long, n int, digest long")
                    .select("doc_id", F.struct("n", "digest").alias("node")))
-    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, k))
-    probes = stored(docs.mapInArrow(_probes(k, percent, counts, buckets), PACKED).groupBy("bucket")
-                    .applyInArrow(_shared, f"probe long, node {NODE}, before {NODE}"))
-    chosen = known.join(probes.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = chosen.select(F.col("doc_id").alias("id")).distinct()
-    sets = stored(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
-                  .mapInArrow(_fragments(k), f"node {NODE}, fragment int, shingles array<long>"))
-
-    # Neighbours in size order link most of each class; what they leave apart is then compared in full.
-    near = probes.where("before is not null").select(F.col("before").alias("a"), F.col("node").alias("b"))
-    roots = components(_confirmed(sets, near, percent))
-    named = probes.select("probe", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = named.groupBy("probe").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    named = stored(named.join(mixed.select("probe"), "probe", "left_semi"))
-    other = named.select("probe", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    apart = (named.withColumnRenamed("node", "a").join(other, "probe")
-             .where(f"a < b and root <> root_b and 100 * a.n >= {percent} * b.n").select("a", "b"))
-    more = _confirmed(sets, apart, percent)
+    found = stored(docs.mapInArrow(_fragments(k, bucket_count(docs)), PACKED).groupBy("bucket")
+                   .applyInArrow(_shared, f"node {NODE}, fragment int, shared int, common long, shingles array<long>"))
+    able = (found.groupBy("node").agg(F.sum("shared").alias("shared"))
+            .where(f"100 * shared >= {percent} * node.n").select("node"))
+    sets = stored(found.join(able, "node", "left_semi"))
+    probes = stored(_probes(sets, percent))
+
+    typical = probes.groupBy("probe").agg(F.max(F.struct("common", "node")).getField("node").alias("b"))
+    near = probes.join(typical, "probe").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+    roots = components(_similar(sets, near.where(f"a < b and 100 * a.n >= {percent} * b.n").distinct(), percent))
+    more = _similar(sets, _apart(probes, roots, percent), percent)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     named = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -83,17 +59,58 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
         F.when(F.col("node.n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough: overlaps counted by fragment, then summed."""
-    pairs = pairs.where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)").distinct()
+def _probes(sets: DataFrame, percent: int) -> DataFrame:
+    """First shared shingles of each set, as many as can be missing from a partner, and one; with their positions.
+
+    ``largest`` is the size of the largest set that can still be a partner if this is the first shingle they share.
+    """
+    whole = (sets.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("shingles"))).alias("shingles"), F.sum("common").alias("common"))
+             .withColumn("alone", F.col("node.n") - F.size("shingles"))
+             .withColumn("first", F.expr(f"node.n - ceil({percent} * node.n / 100) + 1 - alone").cast("int")).where("first > 0"))
+    return (whole.select("node", (F.col("common") / F.col("node.n")).alias("common"), "alone",
+                         F.posexplode(F.slice("shingles", F.lit(1), F.col("first"))).alias("place", "probe"))
+            .select("probe", "node", "common", F.expr(
+                f"floor((node.n - alone - place) * {100 + percent} / {percent}) - node.n").cast("int").alias("largest")))
+
+
+def _apart(probes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Possible partners that have different roots so far.
+
+    One of such a pair is outside the most frequent root of the probe they share, so members of a large class are not
+    paired with one another.
+    """
+    named = probes.drop("common").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = (named.groupBy("probe", "root").agg(F.count("*").alias("size"))
+            .groupBy("probe").agg(F.max(F.struct("size", "root")).getField("root").alias("main"), F.count("*").alias("roots")).where("roots > 1"))
+    named = stored(named.join(main.drop("roots"), "probe"))
+    other = named.where("root <> main").select("probe", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "largest")))
+    return stored(named.join(other, "probe")
+                  .where(f"""root <> root_b and node.n <= largest_b and node_b.n <= largest
+                             and 100 * least(node.n, node_b.n) >= {percent} * greatest(node.n, node_b.n)""")
+                  .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
+
+
+def _similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar enough: overlaps counted by fragment, then summed."""
     left = sets.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("right"))
-    parts = (pairs.join(left, "a").join(right, ["b", "fragment"])
-             .groupBy("a", "b", "fragment").agg(F.max(F.size(F.array_intersect("left", "right"))).alias("part")))
-    return (parts.groupBy("a", "b").agg(F.sum("part").alias("both"))
+    return (pairs.join(left, "a").join(right, ["b", "fragment"])
+            .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("left", "right"))).alias("both"))
             .where(f"100 * both >= {percent} * (a.n + b.n - both)").select("a", "b"))
 
 
+def shingle_sets(texts: pa.Array, k: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Digest and sorted distinct shingle hashes of every text; A-Z count as a-z."""
+    for _, part in pieces(texts):
+        words = Words(part, fold_case=True)
+        _, hashes, own = words.runs(k)
+        for low, high in zip(own[:-1], own[1:], strict=True):
+            found = np.sort(hashes[low:high])
+            if len(found) > 1:
+                found = found[np.concatenate(([True], found[1:] != found[:-1]))]
+            yield int(np.add.reduce(mix(found + U64(77))).view(np.int64)) if len(found) else 0, found
+
+
 def _identities(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,87 +120,39 @@ def _identities(k: int):
     return run
 
 
-def _shingle_counts(docs: DataFrame, k: int) -> np.ndarray:
-    """How common the shingles of each slot are, on a scale of 256 steps by quarter powers of two."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_SLOTS, np.int64)
-        for batch in batches:
-            for _, part in pieces(batch["text"], 1 << 23):
-                hashes = Words(part, fold_case=True).runs(k)[1]
-                total += np.bincount((hashes & U64(COUNT_SLOTS - 1)).astype(np.int64), minlength=COUNT_SLOTS)
-        yield parts(dict(enumerate(total.astype(np.uint32).reshape(COUNT_PARTS, -1))))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+def _fragments(k: int, buckets: int):
+    """All sets, cut by bucket."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.uint32)
-        yield parts(total)
+            for digest, s in shingle_sets(batch["text"], k):
+                if len(s):
+                    yield np.array([[len(s), digest]]), np.array([len(s)]), s, False
 
-    def parts(found: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(list(found), pa.int32()), pa.array([x.tobytes() for x in found.values()], pa.binary())], ["part", "counts"])
-
-    rows = (docs.select("text").mapInArrow(count, "part int, counts binary").repartition(COUNT_PARTS, "part")
-            .mapInArrow(add, "part int, counts binary").collect())
-    total = np.zeros((COUNT_PARTS, COUNT_SLOTS // COUNT_PARTS), np.float64)
-    for row in rows:
-        total[row["part"]] = np.frombuffer(row["counts"], np.uint32)
-    return np.minimum(255, 4 * np.log2(1 + total.reshape(-1))).astype(np.uint8)
-
-
-def _probes(k: int, percent: int, counts, buckets: int):
-    """Of each set the first shingles in the global order, as many as can all be missing from a similar set, and one."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = counts.value
-
-        def found() -> Iterator[tuple]:
-            for batch in batches:
-                for digest, s in shingle_sets(batch["text"], k):
-                    if len(s):
-                        first = len(s) + (-percent * len(s) // 100) + 1
-                        order = np.argsort(common[(s & U64(COUNT_SLOTS - 1)).astype(np.int64)], kind="stable")[:first]
-                        yield np.array([[len(s), digest]]), np.array([len(order)]), s[order], False
-        yield from packed(found(), buckets)
-    return run
+    return lambda batches: packed(found(batches), buckets)
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Of one bucket, the probes that different sets share, with each set and the one before it in order of size."""
-    owners, owner, prints, *_ = unpacked(table, 2)
-    n, digest = owners[owner].T
-    order = np.lexsort((digest, n, prints))
-    n, digest, prints = n[order], digest[order], prints[order]
-    new = np.ones(len(n), bool)
-    new[1:] = (np.diff(n) != 0) | (digest[1:] != digest[:-1]) | (prints[1:] != prints[:-1])
-    n, digest, prints = n[new], digest[new], prints[new]
-    follows = np.zeros(len(n) + 1, bool)
-    follows[1:-1] = prints[1:] == prints[:-1]
-    keep = np.flatnonzero(follows[:-1] | follows[1:])
-
-    def nodes(at: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
-        fields = [pa.array(n[at].astype(np.int32)), pa.array(digest[at])]
-        return pa.StructArray.from_arrays(fields, ["n", "digest"], mask=None if missing is None else pa.array(missing))
-
-    probe = (int(table["bucket"][0].as_py()) << 32) + prints[keep].astype(np.int64)
-    return pa.table({"probe": probe, "node": nodes(keep), "before": nodes(np.maximum(keep - 1, 0), ~follows[keep])})
-
+    """Of one bucket, the shingles that each set shares with others, named so that rare ones sort first.
 
-def _fragments(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in pieces(batch["text"], 1 << 21):
-                rows, lengths, values = [], [], []
-                for digest, s in shingle_sets(part, k):
-                    cuts = np.searchsorted(s, np.arange(1, FRAGMENTS, dtype=U64) * U64((1 << 64) // FRAGMENTS))
-                    for fragment, piece in enumerate(np.split(s, cuts)):
-                        if len(piece):
-                            rows.append((len(s), digest, fragment))
-                            lengths.append(len(piece))
-                            values.append(piece.view(np.int64))
-                if rows:
-                    n, digest, fragment = zip(*rows, strict=True)
-                    node = pa.StructArray.from_arrays([pa.array(n, pa.int32()), pa.array(digest, pa.int64())], ["n", "digest"])
-                    offsets = pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32))
-                    lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values)))
-                    yield pa.record_batch([node, pa.array(fragment, pa.int32()), lists], ["node", "fragment", "shingles"])
-    return run
+    A name holds the number of sets in quarter powers of two, the bucket, and 32 bits of the shingle.
+    """
+    owners, owner, prints, *_ = unpacked(table, 2)
+    sets, rank = np.unique(owners, axis=0, return_inverse=True)
+    held = np.unique((prints.astype(U64) << U64(32)) | rank.reshape(-1)[owner].astype(U64))
+    prints, rank = held >> U64(32), (held & U64(0xFFFFFFFF)).astype(np.int64)
+    begins = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
+    size = np.diff(begins, append=len(prints))
+    size = np.repeat(size, size)
+    order = np.flatnonzero(size > 1)
+    order = order[np.argsort(rank[order], kind="stable")]
+    common, rank = (4 * np.log2(size[order])).astype(np.int64), rank[order]
+    bucket = int(table["bucket"][0].as_py())
+    names = (common << 56) | (bucket << 32) | prints[order].astype(np.int64)
+    begins = np.flatnonzero(np.diff(rank, prepend=-1))
+    n, digest = sets[rank[begins]].T
+    return pa.table({
+        "node": pa.StructArray.from_arrays([pa.array(n.astype(np.int32)), pa.array(digest)], ["n", "digest"]),
+        "fragment": np.full(len(begins), bucket, np.int32),
+        "shared": np.diff(begins, append=len(rank)).astype(np.int32),
+        "common": np.add.reduceat(common, begins) if len(begins) else common,
+        "shingles": pa.ListArray.from_arrays(pa.array(np.append(begins, len(rank)).astype(np.int32)), pa.array(names))})
