@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from emporium.llm.words import U64
 
 #: Text behind one bucket, and keys that a task gathers before it packs them.
-BUCKET_BYTES, GATHERED = 24 << 20, 1 << 22
+BUCKET_BYTES, GATHERED = 16 << 20, 3 << 20
 PACKED = "bucket int, marked boolean, owners binary, sizes binary, prints binary, places binary"
-_SCHEMA = pa.schema([("bucket", pa.int32()), ("marked", pa.bool_()), ("owners", pa.binary()), ("sizes", pa.binary()), ("prints", pa.binary()), ("places", pa.binary())])
+PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("marked", pa.bool_()), ("owners", pa.binary()), ("sizes", pa.binary()), ("prints", pa.binary()), ("places", pa.binary())])
 
 
 def bucket_count(docs: DataFrame) -> int:
@@ -75,7 +75,7 @@ def _pack(found: list, buckets: int, marked: bool) -> Iterator[pa.RecordBatch]:
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), _SCHEMA, strict=True)], schema=_SCHEMA)
+    return pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), PACKED_SCHEMA, strict=True)], schema=PACKED_SCHEMA)
 
 
 def unpacked(table: pa.Table, width: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.components import components
-from emporium.llm.exchange import PACKED, bucket_count, packed, unpacked
+from emporium.llm.exchange import PACKED, PACKED_SCHEMA, bucket_count, packed, unpacked
 from emporium.llm.scratch import stored
 from emporium.llm.words import U64, Words, mix, pieces
 
+#: Parts in which the sets of candidates travel.
+FRAGMENTS = 8
 NODE = "struct<n: int, digest: long>"
 
 
@@ -39,11 +41,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     docs = docs.select("doc_id", "text")
     known = stored(docs.mapInArrow(_identities(k), "doc_id long, n int, digest long")
                    .select("doc_id", F.struct("n", "digest").alias("node")))
-    found = stored(docs.mapInArrow(_fragments(k, bucket_count(docs)), PACKED).groupBy("bucket")
-                   .applyInArrow(_shared, f"node {NODE}, fragment int, shared int, common long, shingles array<long>"))
-    able = (found.groupBy("node").agg(F.sum("shared").alias("shared"))
-            .where(f"100 * shared >= {percent} * node.n").select("node"))
-    sets = stored(found.join(able, "node", "left_semi"))
+    buckets = bucket_count(docs)
+    sets = stored(docs.mapInArrow(_fragments(k, buckets), PACKED).groupBy("bucket").applyInArrow(_shared(buckets), PACKED)
+                  .groupBy("bucket").applyInArrow(_able(percent), f"node {NODE}, fragment int, common long, shingles array<long>"))
     probes = stored(_probes(sets, percent))
 
     typical = probes.groupBy("probe").agg(F.max(F.struct("common", "node")).getField("node").alias("b"))
@@ -131,28 +131,52 @@ def _fragments(k: int, buckets: int):
     return lambda batches: packed(found(batches), buckets)
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one bucket, the shingles that each set shares with others, named so that rare ones sort first.
+def _shared(buckets: int):
+    """Of one bucket, the shingles that each set shares with others, packed by set.
 
-    A name holds the number of sets in quarter powers of two, the bucket, and 32 bits of the shingle.
+    Their names sort rare ones first: the number of sets in quarter powers of two, the bucket, 32 bits of the shingle.
     """
-    owners, owner, prints, *_ = unpacked(table, 2)
-    sets, rank = np.unique(owners, axis=0, return_inverse=True)
-    held = np.unique((prints.astype(U64) << U64(32)) | rank.reshape(-1)[owner].astype(U64))
-    prints, rank = held >> U64(32), (held & U64(0xFFFFFFFF)).astype(np.int64)
-    begins = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
-    size = np.diff(begins, append=len(prints))
-    size = np.repeat(size, size)
-    order = np.flatnonzero(size > 1)
-    order = order[np.argsort(rank[order], kind="stable")]
-    common, rank = (4 * np.log2(size[order])).astype(np.int64), rank[order]
-    bucket = int(table["bucket"][0].as_py())
-    names = (common << 56) | (bucket << 32) | prints[order].astype(np.int64)
-    begins = np.flatnonzero(np.diff(rank, prepend=-1))
-    n, digest = sets[rank[begins]].T
-    return pa.table({
-        "node": pa.StructArray.from_arrays([pa.array(n.astype(np.int32)), pa.array(digest)], ["n", "digest"]),
-        "fragment": np.full(len(begins), bucket, np.int32),
-        "shared": np.diff(begins, append=len(rank)).astype(np.int32),
-        "common": np.add.reduceat(common, begins) if len(begins) else common,
-        "shingles": pa.ListArray.from_arrays(pa.array(np.append(begins, len(rank)).astype(np.int32)), pa.array(names))})
+    def run(table: pa.Table) -> pa.Table:
+        owners, owner, prints, *_ = unpacked(table, 2)
+        sets, rank = np.unique(owners, axis=0, return_inverse=True)
+        held = np.unique((prints.astype(U64) << U64(32)) | rank.reshape(-1)[owner].astype(U64))
+        prints, rank = held >> U64(32), (held & U64(0xFFFFFFFF)).astype(np.int64)
+        begins = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
+        size = np.diff(begins, append=len(prints))
+        size = np.repeat(size, size)
+        home = (mix(sets[:, 1].astype(U64)) % U64(buckets)).astype(np.int64)
+        order = np.flatnonzero(size > 1)
+        order = order[np.argsort((home[rank[order]] << 32) | rank[order], kind="stable")]
+        rank, home = rank[order], home[rank[order]]
+        names = ((4 * np.log2(size[order])).astype(np.int64) << 56) | (int(table["bucket"][0].as_py()) << 32) | prints[order].astype(np.int64)
+        cuts = np.flatnonzero(np.diff(home, prepend=-1, append=-1))
+        rows = []
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            begins = np.flatnonzero(np.diff(rank[low:high], prepend=-1))
+            sizes = np.diff(begins, append=high - low).astype(np.uint32)
+            rows.append({"bucket": int(home[low]), "marked": False, "owners": sets[rank[low:high][begins]].tobytes(),
+                         "sizes": sizes.tobytes(), "prints": names[low:high].tobytes(), "places": b""})
+        return pa.Table.from_pylist(rows, schema=PACKED_SCHEMA)
+    return run
+
+
+def _able(percent: int):
+    """The sets that share enough of their shingles to have a partner, each cut into fragments."""
+    def run(table: pa.Table) -> pa.Table:
+        owners, sizes, names = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
+                                for c, kind in (("owners", np.int64), ("sizes", np.uint32), ("prints", np.int64)))
+        sets, rank = np.unique(owners.reshape(-1, 2), axis=0, return_inverse=True)
+        rank = np.repeat(rank.reshape(-1), sizes)
+        enough = 100 * np.bincount(rank, minlength=len(sets)) >= percent * sets[:, 0]
+        names, rank = names[enough[rank]], rank[enough[rank]]
+        place = rank * FRAGMENTS + names % FRAGMENTS
+        order = np.argsort(place, kind="stable")
+        names, place = names[order], place[order]
+        begins = np.flatnonzero(np.diff(place, prepend=-1))
+        n, digest = sets[place[begins] // FRAGMENTS].T
+        return pa.table({
+            "node": pa.StructArray.from_arrays([pa.array(n.astype(np.int32)), pa.array(digest)], ["n", "digest"]),
+            "fragment": (place[begins] % FRAGMENTS).astype(np.int32),
+            "common": np.add.reduceat(names >> 56, begins) if len(begins) else names,
+            "shingles": pa.ListArray.from_arrays(pa.array(np.append(begins, len(place)).astype(np.int32)), pa.array(names))})
+    return run
