@@ -20,27 +20,30 @@ from emporium.llm.shards import first_map, record_size, slot_of, slot_totals, wi
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in which no language can be told: those without text or letters."""
-    found = detect_language(docs, docs.select("text", "lang"))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    found = detect_language(docs.select("text", others.alias("row")), docs.select("text", "lang"))
+    return found.where(F.col("lang_pred") != UNKNOWN).select("text", "row.*").select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near-duplicates, and all documents without an id."""
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.withColumn("copy", F.xxhash64("text")).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "copy"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.struct("*").alias("row"))
+    named = rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "copy"])
+    return named.unionByName(rows.where("doc_id is null")).select("row.*")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = find_items(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak")), "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak")), "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of the words."""
-    mixed = with_copies(docs, plan_mix(docs, SOURCE_WEIGHTS))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mixed = with_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), plan_mix(docs, SOURCE_WEIGHTS))
+    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

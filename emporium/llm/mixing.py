@@ -37,7 +37,7 @@ def targets(sizes: DataFrame, weights: list[float], most: float = 3.0) -> DataFr
     total = F.sum("source_size").over(Window.partitionBy())
     level = (total - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     full = ranked.withColumn("level", level).withColumn("free", F.col("level") * F.col("weight") <= F.col("limit"))
-    shared = F.min(F.when(F.col("free"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(Window.partitionBy()).getField("level")
+    shared = F.max(F.when(F.col("free"), F.col("level"))).over(Window.partitionBy())  # that of the first free source
     return (full.withColumn("shared", shared)
             .select("source", "source_size", F.least("limit", F.coalesce(F.col("shared") * F.col("weight"), "limit")).alias("target")))
 
@@ -89,7 +89,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
     Depends on the document's id, the plan and the seed only. Documents without an id, and rows that repeat one, share
     their draw. The plan has a row per source and is joined without moving the texts.
     """
-    plan = plan.withColumnRenamed("source", "planned_source")
-    drawn = _rank(_draw(seed), F.col("chance")) < F.col("cut")
-    return (docs.drop("copies", "source_size", "target").join(plan, F.col("source").eqNullSafe(F.col("planned_source")), "left")
-            .withColumn("copies", F.col("whole") + drawn.cast("int")).drop("planned_source", "whole", "chance", "cut"))
+    drawn = _rank(F.col("draw"), F.col("chance")) < F.col("cut")
+    rows = docs.drop("copies", "source_size", "target").select(F.struct("*").alias("row"), _draw(seed).alias("draw"), F.col("source").alias("own"))
+    return (rows.join(plan, F.col("own").eqNullSafe(F.col("source")), "left")
+            .select("row.*", "source_size", "target", (F.col("whole") + drawn.cast("int")).alias("copies")))
