@@ -16,6 +16,7 @@ per-table row counts.
 from __future__ import annotations
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from ..operators import dimensions as D
 from ..operators import facts as FT
 from ..operators import reports as R
 from ..operators import summaries as S
+from ..parallel import together
 from ..sources import ingest
 from ..sources.landing import LandingSources
 from . import report_files
@@ -58,14 +60,24 @@ class DailyRun:
     """One warehouse fed by one landing folder."""
 
     def __init__(self, spark: SparkSession, root: str, location: str | None = None,
-                 first_day: str = C.FIRST_DAY, lateness: int = 2):
+                 first_day: str = C.FIRST_DAY, lateness: int | None = None):
         self.spark = spark
         self.root = root
         self.wh = Warehouse(spark, location or default_location(spark, root))
         self.landing = LandingSources(spark, root)
         self.raw = WarehouseSources(self.wh)
         self.first_day = first_day
-        self.lateness = lateness
+        self._lateness = lateness
+
+    @property
+    def lateness(self) -> int:
+        """Days between an event and its landing: the longest delay there is, unless set."""
+        if self._lateness is None:
+            feed = self.landing.feed().select("dt", F.to_date(F.timestamp_seconds("ts")).alias("event"))
+            clicks = self.landing.log().select("dt", F.to_date(F.timestamp_millis("ts")).alias("event"))
+            late = feed.unionByName(clicks).agg(F.max(F.datediff("dt", "event"))).first()[0]
+            self._lateness = max(1, (late or 0) + 1)  # one more, as the session's time zone may shift the event's date
+        return self._lateness
 
     def window(self, day: str) -> WarehouseSources:
         return self.raw.within(C.shift(day, -self.lateness), C.shift(day, self.lateness))
@@ -78,6 +90,7 @@ class DailyRun:
         snaps = ingest.load_snapshots(self.wh, self.landing, days)
         feed = ingest.load_change_feed(self.wh, self.landing, days)
         logs = ingest.load_click_log(self.wh, self.landing, days)
+        self.raw.forget()
         marker = self.wh.path("ods", "_all_loaded")
         if days is None:
             self.spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(marker)
@@ -155,8 +168,9 @@ class DailyRun:
         near = (F.col("date_id") >= since) & (F.col("date_id") <= upto)
         self._write_fact("dwd_trade_cart_add_inc", FT.cart_add(w).where(near), day)
         self._write_fact("dwd_trade_order_detail_inc", FT.order_detail(w).where(near), day)
-        # Payments join the stored order lines of any earlier day.
-        lines = self.wh.read("dwd", "dwd_trade_order_detail_inc").where(F.col("dt") <= upto).drop("dt")
+        # Payments join order lines of any day: stored ones, or those of the raw layer where history may be missing.
+        lines = (FT.order_detail(self.raw) if rebuild
+                 else self.wh.read("dwd", "dwd_trade_order_detail_inc").drop("dt"))
         pays = FT.pay_detail(w, lines).where(F.col("date_id") == upto)
         self.wh.write_day(pays, "dwd", "dwd_trade_pay_detail_suc_inc", day)
         self._write_fact("dwd_tool_coupon_used_inc", FT.coupon_used(w).where(near), day)
@@ -179,9 +193,8 @@ class DailyRun:
     def trade_flow(self, day: str, rebuild: bool = False) -> int:
         """Advances the open order set; finished orders go under their finish date. Returns finished count."""
         prev = C.shift(day, -1)
-        empty = FT.trade_flow_rebuild(self.raw, day).limit(0).drop("dt")
         if day == self.first_day:
-            open_prev = empty
+            open_prev = FT.trade_flow_rebuild(self.raw, day).limit(0).drop("dt")
         elif self.wh.has_partition("dwd", "dwd_trade_trade_flow_acc_open", prev):
             open_prev = self.wh.read_day("dwd", "dwd_trade_trade_flow_acc_open", prev).drop("dt")
         elif rebuild:
@@ -313,11 +326,12 @@ class DailyRun:
         }
 
     def reports(self, day: str) -> list[tuple[str, int]]:
-        out = []
+        self.write_reports(day)
+        return [(name, report_files.read_report_day(self.wh, name, day).count()) for name in R_NAMES]
+
+    def write_reports(self, day: str) -> None:
         for name, df in self.report_frames(day).items():
             report_files.write_report_day(self.wh, name, df, day)
-            out.append((name, report_files.read_report_day(self.wh, name, day).count()))
-        return out
 
     def publish(self, day: str, max_bad_ratio: float = C.MAX_BAD_RATIO) -> DataFrame:
         return report_files.publish(self.wh, list(R_NAMES), day, max_bad_ratio)
@@ -354,8 +368,8 @@ class DailyRun:
         """
         src = self.raw
         inside = F.col("date_id").between(lit_date(start), lit_date(end))
-        for name, build in D.SNAPSHOT_DIMENSIONS.items():
-            self.wh.write_by_date(build(src, start, end), "dim", name)
+        together(partial(self.wh.write_by_date, build(src, start, end), "dim", name)
+                 for name, build in D.SNAPSHOT_DIMENSIONS.items())
         lines = self.wh.stage(FT.order_detail(src), f"range_lines_{start}_{end}")
         facts = {
             "dwd_trade_cart_add_inc": FT.cart_add(src),
@@ -367,14 +381,13 @@ class DailyRun:
             "dwd_traffic_page_view_inc": FT.page_view(src.log()),
         }
         facts["dwd_user_login_inc"] = FT.user_login(facts["dwd_traffic_page_view_inc"])
-        for name, df in facts.items():
-            self.wh.write_by_date(df.where(inside).withColumn("dt", F.col("date_id")), "dwd", name)
+        together(partial(self.wh.write_by_date, df.where(inside).withColumn("dt", F.col("date_id")), "dwd", name)
+                 for name, df in facts.items())
         carts = src.snapshot("cart_info", start, end).where(F.col("is_ordered") == "0").select(
             "id", "user_id", "sku_id", "sku_name", "sku_num", "dt")
         self.wh.write_by_date(carts, "dwd", "dwd_trade_cart_full")
-        for d in C.day_range(start, end):
-            if not self.wh.has_partition("dwd", "dwd_trade_cart_full", d):
-                self.wh.write_day(carts.limit(0), "dwd", "dwd_trade_cart_full", d)
+        together(partial(self.wh.write_day, carts.limit(0), "dwd", "dwd_trade_cart_full", d)
+                 for d in C.day_range(start, end) if not self.wh.has_partition("dwd", "dwd_trade_cart_full", d))
 
         def fact(name):
             return self.wh.read_days("dwd", name, start, end).withColumn("date_id", F.col("dt")).drop("dt")
@@ -395,14 +408,24 @@ class DailyRun:
             "dws_traffic_session_page_view_1d": S.session_page_view_1d(views, start, end),
             "dws_traffic_page_visitor_page_view_1d": S.page_visitor_page_view_1d(views, start, end),
         }
-        for name, df in built.items():
-            self.wh.write_by_date(df, "dws", name)
+        together(partial(self.wh.write_by_date, df, "dws", name) for name, df in built.items())
         # Days without rows still get their (empty) partition, so readers see a complete range.
-        for d in C.day_range(start, end):
-            for layer, name in [("dwd", t) for t in facts] + [("dws", t) for t in built]:
-                if not self.wh.has_partition(layer, name, d):
-                    self.wh.write_day(self.wh.read(layer, name).limit(0), layer, name, d)
-            self.wh.write_day(self.spark.createDataFrame([(1,)], "x int"), "meta", "history_built", d)
+        days = C.day_range(start, end)
+        together(partial(self.wh.write_day, self.wh.read(layer, name).limit(0), layer, name, d)
+                 for layer, name in [("dwd", t) for t in facts] + [("dws", t) for t in built]
+                 for d in days if not self.wh.has_partition(layer, name, d))
+        built_days = self.spark.createDataFrame([(d,) for d in days], "dt string").withColumn("x", F.lit(1))
+        self.wh.write_by_date(built_days, "meta", "history_built")
+
+    def carry_state(self, end: str) -> None:
+        """Carries user versions, open orders and to-date totals from the first day of history to ``end``, day by day."""
+        days = C.day_range(self.first_day, end)
+
+        def carry(step) -> None:
+            for d in days:
+                step(d)
+
+        together(partial(carry, step) for step in (self.user_zip, self.trade_flow, self.summaries_td))
 
     def ensure_history(self, start: str, end: str) -> None:
         self.ensure_raw()
@@ -505,42 +528,42 @@ def write_report_day(spark: SparkSession, root: str, report: str = "ads_traffic_
 def run_business_day(spark: SparkSession, root: str, day: str = C.DEFAULT_DAY) -> DataFrame:
     """Ingest, dimensions, facts, summaries, reports and publishing for one business day."""
     run = DailyRun(spark, root)
-    run.ensure_raw()
+    _ensure_history(run, day, 29)
     rows = run.run_day(day, rebuild=True)
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
 def backfill_date_range(spark: SparkSession, root: str, start: str = C.FIRST_DAY, end: str = "2026-07-17",
                         location: str | None = None) -> DataFrame:
-    """Runs every day of [start, end] in order; returns report row counts per report day."""
-    run = DailyRun(spark, root, location=location, first_day=start)
-    last_report_day = None
-    for d in C.day_range(start, end):
-        run.ingest([d])
-        if not _has_business_data(run, d):
-            # Landing days after the business span only carry late rows; they were ingested above
-            # and are merged into their event days by the facts of the days before.
-            log.info("landing day %s has no catalog copy; ingested only", d)
-            continue
-        run.run_day(d, rebuild=False)
-        last_report_day = d
-    rows = []
-    for name in R_NAMES:
-        hist = report_files.read_report_history(run.wh, name)
-        rows.append(hist.groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
-                    .select("dt", F.lit(name).alias("table_name"), "row_count"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.where(F.col("dt") <= lit_date(last_report_day or end))
+    """Builds every report of every day of [start, end] from all input landed up to ``end``.
 
-
-def _has_business_data(run: DailyRun, day: str) -> bool:
-    return run.wh.exists(f"{run.wh.path('ods', 'snapshot_sku_info')}/dt={day}")
+    Facts and one-day summaries are written for all days at once, state is carried from day to day, and the reports of
+    different days are then independent. Days after the last catalog copy bring late rows only and have no reports.
+    Returns the row count of each report and day, 0 for an empty one.
+    """
+    run = DailyRun(spark, root, location=location)
+    run.ensure_raw()
+    copied = run.raw.snapshot("sku_info", None, end).agg(F.max("dt")).first()[0]
+    last = min(end, copied.isoformat()) if copied else C.shift(start, -1)
+    days = C.day_range(start, last)
+    if days:
+        run.raw = run.raw.within("0001-01-01", end)
+        run.build_range(run.first_day, last)
+        run.carry_state(last)
+        together(partial(run.summaries_nd, d) for d in days)
+        together(partial(run.write_reports, d) for d in days)
+    expected = spark.createDataFrame([(d, name) for d in days for name in R_NAMES], "dt string, table_name string")
+    expected = expected.withColumn("dt", F.col("dt").cast("date"))
+    if not days:
+        return expected.withColumn("row_count", F.lit(0).cast("bigint"))
+    counts = reduce(DataFrame.unionByName, (
+        report_files.read_report_history(run.wh, name).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("table_name", F.lit(name)) for name in R_NAMES))
+    return expected.join(counts, ["dt", "table_name"], "left").fillna(0, ["row_count"])
 
 
 def merge_late_facts(spark: SparkSession, root: str, landing_day: str = C.DEFAULT_DAY,
-                     lateness: int = 2) -> DataFrame:
+                     lateness: int | None = None) -> DataFrame:
     """Merges order lines that landed on ``landing_day`` into the partitions of their event days by id."""
     run = DailyRun(spark, root, lateness=lateness)
     run.ensure_raw()
@@ -551,7 +574,7 @@ def merge_late_facts(spark: SparkSession, root: str, landing_day: str = C.DEFAUL
     earlier = FT.order_detail(run.raw.within("0001-01-01", C.shift(landing_day, -1)))
     run.wh.write_by_date(run.wh.stage(earlier.withColumn("dt", F.col("date_id")), f"late_base_{landing_day}"),
                          "dwd", table)
-    candidates = FT.order_detail(run.raw.within(C.shift(landing_day, -lateness), landing_day))
+    candidates = FT.order_detail(run.raw.within("0001-01-01", landing_day))
     new_rows = run.wh.stage(candidates.join(landed_ids, "id", "left_semi"), f"late_rows_{landing_day}")
     days = new_rows.select(F.col("date_id").alias("dt")).distinct()
     before = (run.wh.read("dwd", table).join(days, "dt", "left_semi").groupBy("dt")
@@ -576,11 +599,8 @@ def verify_incremental_state(spark: SparkSession, root: str, day: str = C.DEFAUL
     """Compares the day-by-day state tables through ``day`` with a rebuild from all history."""
     run = DailyRun(spark, root, location=location)
     run.ensure_raw()
-    for d in C.day_range(run.first_day, day):
-        run.dimensions(d)
-        run.facts(d)
-        run.summaries_1d(d)
-        run.summaries_td(d)
+    run.build_range(run.first_day, day)
+    run.carry_state(day)
     src = run.raw
     versions = run.wh.read("dim", "dim_user_zip").drop("dt").unionByName(
         run.wh.read_day("dim", "dim_user_zip_open", day).drop("dt"))
@@ -596,8 +616,9 @@ def verify_incremental_state(spark: SparkSession, root: str, day: str = C.DEFAUL
     rows = []
     for name, (inc, reb) in pairs.items():
         cols = sorted(inc.columns)
-        inc, reb = inc.select(*cols), reb.select(*cols)
-        mismatched = inc.exceptAll(reb).count() + reb.exceptAll(inc).count()
-        rows.append((name, inc.count(), reb.count(), mismatched))
+        both = (run.wh.stage(inc.select(*cols, F.lit(1).alias("carried")), f"carried_{name}")
+                .unionByName(run.wh.stage(reb.select(*cols, F.lit(-1).alias("carried")), f"rebuilt_{name}")))
+        counts = both.groupBy(*cols).agg(F.count_if(F.col("carried") > 0).alias("inc"), F.count_if(F.col("carried") < 0).alias("reb"))
+        rows.append((name, *counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("inc", "reb", F.abs(F.col("inc") - F.col("reb"))))).first()))
     return spark.createDataFrame(rows, "table_name string, incremental_rows bigint, rebuilt_rows bigint, "
                                        "mismatched_rows bigint")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources import tsv
+
 # Column types of every report, in file order.
 REPORT_SCHEMAS = {
     "ads_traffic_stats_by_channel": "dt date, recent_days bigint, channel string, uv_count bigint, "
@@ -47,7 +49,6 @@ REPORT_SCHEMAS = {
     "ads_coupon_stats": "dt date, coupon_id string, coupon_name string, used_count bigint, used_user_count bigint",
 }
 
-TSV = {"sep": "\t", "nullValue": "\\N", "emptyValue": "", "dateFormat": "yyyy-MM-dd", "escapeQuotes": "true"}
 
 
 def schema_of(report: str) -> T.StructType:
@@ -66,11 +67,11 @@ def write_report_day(wh, report: str, df: DataFrame, day: str) -> None:
     """Replaces day ``day`` of a report's history; exact duplicate rows are written once."""
     schema = schema_of(report)
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).distinct()
-    rows.write.mode("overwrite").options(**TSV).csv(day_path(wh, report, day))
+    rows.write.mode("overwrite").options(**tsv.WRITE).csv(day_path(wh, report, day))
 
 
 def _reader(wh, schema: T.StructType, corrupt: bool = False):
-    r = wh.spark.read.options(**TSV)
+    r = wh.spark.read.options(**tsv.READ)
     if corrupt:
         schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
         r = r.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")

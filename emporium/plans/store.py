@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,9 +99,14 @@ class WarehouseSources:
     job reads a bounded window of raw partitions rather than all history.
     """
 
-    def __init__(self, wh: Warehouse, landed: tuple[str, str] | None = None):
+    def __init__(self, wh: Warehouse, landed: tuple[str, str] | None = None, opened: dict | None = None):
         self.wh = wh
         self.landed = landed
+        self._opened: dict[str, DataFrame] = {} if opened is None else opened
+
+    def forget(self) -> None:
+        """Lists files anew at the next read; to be called after a load."""
+        self._opened.clear()
 
     def _window(self, df: DataFrame) -> DataFrame:
         if self.landed is None:
@@ -108,25 +115,26 @@ class WarehouseSources:
         return df.where(F.col("dt").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
 
     def within(self, start: str, end: str) -> "WarehouseSources":
-        return WarehouseSources(self.wh, (start, end))
+        return WarehouseSources(self.wh, (start, end), self._opened)
 
-    def _read_or_empty(self, table: str, empty: DataFrame) -> DataFrame:
+    def _read_or_empty(self, table: str, empty: Callable[[], DataFrame]) -> DataFrame:
         """A raw table, or an empty frame of its shape when nothing has been loaded into it yet."""
-        from pyspark.errors import AnalysisException
-        try:
-            return self.wh.read("ods", table)
-        except AnalysisException:
-            return empty
+        if table not in self._opened:
+            try:
+                self._opened[table] = self.wh.read("ods", table)
+            except AnalysisException:
+                return empty()
+        return self._opened[table]
 
     def _empty(self, schema) -> DataFrame:
         return self.wh.spark.createDataFrame([], schema)
 
     def changes(self, table: str) -> DataFrame:
-        empty = parse_changes(self._empty(_with_dt(S.FEED_SCHEMA)), table)
-        return self._window(self._read_or_empty(f"changes_{table}", empty))
+        return self._window(self._read_or_empty(
+            f"changes_{table}", lambda: parse_changes(self._empty(_with_dt(S.FEED_SCHEMA)), table)))
 
     def snapshot(self, table: str, start: str | None = None, end: str | None = None) -> DataFrame:
-        df = self._read_or_empty(f"snapshot_{table}", self._empty(_with_dt(S.snapshot_schema(table))))
+        df = self._read_or_empty(f"snapshot_{table}", lambda: self._empty(_with_dt(S.snapshot_schema(table))))
         if start is not None:
             df = df.where(F.col("dt") >= F.lit(start).cast("date"))
         if end is not None:
@@ -134,4 +142,4 @@ class WarehouseSources:
         return df
 
     def log(self) -> DataFrame:
-        return self._window(self._read_or_empty("log", self._empty(_with_dt(S.LOG_SCHEMA))))
+        return self._window(self._read_or_empty("log", lambda: self._empty(_with_dt(S.LOG_SCHEMA))))

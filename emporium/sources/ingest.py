@@ -15,11 +15,14 @@ from __future__ import annotations
 
 import itertools
 import logging
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..parallel import together
 from . import schemas as S
 from .landing import LandingSources, feed_validity, parse_changes, parse_snapshot_lines, split_line
 
@@ -47,9 +50,11 @@ def snapshot_lines(landing: LandingSources, days: list[str] | None = None) -> Da
 def load_snapshots(wh, landing: LandingSources, days: list[str] | None = None) -> DataFrame:
     """Writes typed snapshot tables and the quarantine; returns src_table, dt, lines, loaded, rejected."""
     lines = snapshot_lines(landing, days)
-    for table in S.SNAPSHOT_COLUMNS:
+    def load(table: str) -> None:
         rows = parse_snapshot_lines(lines.where(F.col("src_table") == table), table)
         wh.write_by_date(rows, "ods", f"snapshot_{table}")
+
+    together(partial(load, table) for table in S.SNAPSHOT_COLUMNS)
     wh.write_by_date(lines.where(~F.col("valid")).select("src_table", "line", "dt"), "quarantine", "snapshot_lines")
     return lines.groupBy("src_table", "dt").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("loaded"),
@@ -61,13 +66,13 @@ def load_change_feed(wh, landing: LandingSources, days: list[str] | None = None)
     feed = _landing_days(landing.feed(), days).withColumn("valid", feed_validity(landing.feed()))
     cols = ["src_table", "op_type", "ts", "xid", "data", "old", "dt"]
     valid = feed.where("valid").select(*cols).dropDuplicates(cols)
-    for table in S.CHANGE_FIELDS:
-        wh.write_by_date(parse_changes(valid, table), "ods", f"changes_{table}")
+    once = wh.stage(valid, f"feed_{uuid.uuid4().hex}")  # repeats are dropped once for all tables
+    together(partial(wh.write_by_date, parse_changes(once, table), "ods", f"changes_{table}") for table in S.CHANGE_FIELDS)
     wh.write_by_date(feed.where(~F.col("valid")).select(*cols), "quarantine", "change_records")
     counts = feed.groupBy("src_table", "dt").agg(F.count(F.lit(1)).alias("received"),
                                                  F.count_if("valid").alias("valid_rows"),
                                                  F.count_if(~F.col("valid")).alias("rejected"))
-    distinct = valid.groupBy("src_table", "dt").agg(F.count(F.lit(1)).alias("loaded"))
+    distinct = once.groupBy("src_table", "dt").agg(F.count(F.lit(1)).alias("loaded"))
     out = counts.join(distinct, ["src_table", "dt"], "left").fillna(0, ["loaded"])
     return out.select("src_table", "dt", "received", "loaded",
                       (F.col("valid_rows") - F.col("loaded")).alias("duplicates"), "rejected")

@@ -35,10 +35,14 @@ LATENESS = "3 days"
 
 
 def stream_source(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """An unbounded table over one landing table's files, read in file order."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(root))
+    """An unbounded table over one landing table, which is a file or a folder of files."""
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(root)  # a stream watches folders only
 
 
 def _workspace(spark: SparkSession, root: str) -> Warehouse:
