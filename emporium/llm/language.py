@@ -47,15 +47,17 @@ def fit(labelled: DataFrame, per_language: int = 200, landmarks: int = 40, ridge
     """
     labelled = (labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
                 .withColumn("key", F.xxhash64("text")))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = labelled.select("lang", "key").distinct().withColumn("place", first).where(F.col("place") <= per_language)
+    chosen = labelled.select("lang", "key").distinct()
+    for group in (["lang", F.pmod("key", F.lit(256))], ["lang"]):  # parts of a language first, so that no task ranks all of its texts
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [np.packbits(x).tobytes() for held in presence(batch["text"]) for x in held]
             yield pa.record_batch([batch["lang"], batch["key"], pa.array(rows, pa.binary())], ["lang", "key", "held"])
 
-    rows = (labelled.join(F.broadcast(chosen.drop("place")), ["lang", "key"]).dropDuplicates(["lang", "key"])
+    rows = (labelled.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
             .select("text", "lang", "key").mapInArrow(packed, "lang string, key long, held binary").collect())
     rows.sort(key=lambda x: (x["lang"], x["key"]))
     names = sorted({x["lang"] for x in rows})
