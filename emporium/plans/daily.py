@@ -50,6 +50,7 @@ SUMMARIES_1D = ["dws_trade_user_sku_order_1d", "dws_trade_user_order_1d", "dws_t
                 "dws_trade_user_payment_1d", "dws_trade_province_order_1d", "dws_tool_user_coupon_coupon_used_1d",
                 "dws_interaction_sku_favor_add_1d", "dws_traffic_session_page_view_1d",
                 "dws_traffic_page_visitor_page_view_1d"]
+TOTALS = ["dws_trade_user_order_td", "dws_user_user_login_td"]
 
 
 class MissingState(RuntimeError):
@@ -106,10 +107,10 @@ class DailyRun:
         for name, build in D.SNAPSHOT_DIMENSIONS.items():
             self.wh.write_day(build(self.raw, day), "dim", name, day)
             out.append((name, self._count_day("dim", name, day)))
-        out.append(("dim_user_zip", self.user_zip(day, rebuild)))
-        return out
+        self.user_zip(day, rebuild)
+        return [*out, ("dim_user_zip", self._count_day("dim", "dim_user_zip_open", day))]
 
-    def user_zip(self, day: str, rebuild: bool = False) -> int:
+    def user_zip(self, day: str, rebuild: bool = False) -> None:
         """Stores the open versions after ``day`` under ``day`` and the versions closed on ``day - 1``."""
         prev = C.shift(day, -1)
         if day == self.first_day:
@@ -130,7 +131,6 @@ class DailyRun:
         opened = self.wh.stage(opened, f"user_zip_open_{day}")
         self.wh.write_day(opened, "dim", "dim_user_zip_open", day)
         self.wh.write_day(closed, "dim", "dim_user_zip", prev)
-        return self._count_day("dim", "dim_user_zip_open", day)
 
     def _rebuild_user_zip(self, day: str) -> None:
         allv = self.wh.stage(D.dim_user_zip_rebuild(self.raw, day), f"user_zip_rebuild_{day}")
@@ -181,17 +181,16 @@ class DailyRun:
         # A session's first signed view may lie on the previous day, so look one day back.
         logins = FT.user_login(views.where(F.col("date_id").between(F.date_sub(since, 1), upto)))
         self._write_fact("dwd_user_login_inc", logins.where(near), day)
-        finished = self.trade_flow(day, rebuild)
+        self.trade_flow(day, rebuild)
         self.wh.write_day(FT.cart_full(self.raw, day), "dwd", "dwd_trade_cart_full", day)
         counts = [(t, self._count_day("dwd", t, day)) for t in
                   ["dwd_trade_cart_add_inc", "dwd_trade_order_detail_inc", "dwd_trade_pay_detail_suc_inc",
                    "dwd_tool_coupon_used_inc", "dwd_interaction_favor_add_inc", "dwd_user_register_inc",
-                   "dwd_traffic_page_view_inc", "dwd_user_login_inc"]]
-        return counts + [("dwd_trade_trade_flow_acc", finished),
-                         ("dwd_trade_cart_full", self._count_day("dwd", "dwd_trade_cart_full", day))]
+                   "dwd_traffic_page_view_inc", "dwd_user_login_inc", "dwd_trade_trade_flow_acc", "dwd_trade_cart_full"]]
+        return counts
 
-    def trade_flow(self, day: str, rebuild: bool = False) -> int:
-        """Advances the open order set; finished orders go under their finish date. Returns finished count."""
+    def trade_flow(self, day: str, rebuild: bool = False) -> None:
+        """Advances the open order set; finished orders go under their finish date."""
         prev = C.shift(day, -1)
         if day == self.first_day:
             open_prev = FT.trade_flow_rebuild(self.raw, day).limit(0).drop("dt")
@@ -208,7 +207,6 @@ class DailyRun:
         rows = self.wh.stage(FT.trade_flow_advance(self.window(day), open_prev, day), f"flow_{day}")
         self.wh.write_day(rows.where(F.col("dt") == lit_date(C.OPEN_END)), "dwd", "dwd_trade_trade_flow_acc_open", day)
         self.wh.write_day(rows.where(F.col("dt") == lit_date(day)), "dwd", "dwd_trade_trade_flow_acc", day)
-        return self._count_day("dwd", "dwd_trade_trade_flow_acc", day)
 
     def trade_flow_as_of(self, day: str) -> DataFrame:
         """Closed orders up to ``day`` plus the open set stored for ``day``."""
@@ -254,27 +252,26 @@ class DailyRun:
                 ("dws_trade_user_sku_order_nd", "dws_trade_province_order_nd")]
 
     def summaries_td(self, day: str, rebuild: bool = False) -> list[tuple[str, int]]:
+        for table in TOTALS:
+            self.carry_total(table, day, rebuild)
+        return [(table, self._count_day("dws", table, day)) for table in TOTALS]
+
+    def carry_total(self, table: str, day: str, rebuild: bool = False) -> None:
+        """Adds ``day`` to the to-date totals of the day before."""
         prev = C.shift(day, -1)
-        orders_today = self.wh.read_day("dws", "dws_trade_user_order_1d", day)
-        logins_today = self._fact_day("dwd_user_login_inc", day)
-        for table in ("dws_trade_user_order_td", "dws_user_user_login_td"):
-            if day == self.first_day:
-                previous = None
-            elif self.wh.has_partition("dws", table, prev):
-                previous = self.wh.read_day("dws", table, prev).drop("dt")
-            elif rebuild:
+        if day == self.first_day:
+            previous = None
+        elif self.wh.has_partition("dws", table, prev) or rebuild:
+            if not self.wh.has_partition("dws", table, prev):
                 self._rebuild_td(table, prev)
-                previous = self.wh.read_day("dws", table, prev).drop("dt")
-            else:
-                raise MissingState(f"{table} of {prev} is missing")
-            if table == "dws_trade_user_order_td":
-                cur = (S.user_order_td_rebuild(orders_today, day) if previous is None
-                       else S.user_order_td_advance(previous, orders_today, day))
-            else:
-                cur = (S.user_login_td_rebuild(logins_today, day) if previous is None
-                       else S.user_login_td_advance(previous, logins_today, day))
-            self.wh.write_day(cur, "dws", table, day)
-        return [(t, self._count_day("dws", t, day)) for t in ("dws_trade_user_order_td", "dws_user_user_login_td")]
+            previous = self.wh.read_day("dws", table, prev).drop("dt")
+        else:
+            raise MissingState(f"{table} of {prev} is missing")
+        if table == "dws_trade_user_order_td":
+            today, start, advance = self.wh.read_day("dws", "dws_trade_user_order_1d", day), S.user_order_td_rebuild, S.user_order_td_advance
+        else:
+            today, start, advance = self._fact_day("dwd_user_login_inc", day), S.user_login_td_rebuild, S.user_login_td_advance
+        self.wh.write_day(start(today, day) if previous is None else advance(previous, today, day), "dws", table, day)
 
     def _rebuild_td(self, table: str, day: str) -> None:
         """Rebuilds a to-date table from history; one-day partitions are used where stored, facts otherwise."""
@@ -409,14 +406,25 @@ class DailyRun:
             "dws_traffic_page_visitor_page_view_1d": S.page_visitor_page_view_1d(views, start, end),
         }
         together(partial(self.wh.write_by_date, df, "dws", name) for name, df in built.items())
-        # Days without rows still get their (empty) partition, so readers see a complete range.
         days = C.day_range(start, end)
-        together(partial(self.wh.write_day, self.wh.read(layer, name).limit(0), layer, name, d)
-                 for layer, name in [("dwd", t) for t in facts] + [("dws", t) for t in built]
-                 for d in days if not self.wh.has_partition(layer, name, d))
+        self._fill_days([("dwd", t) for t in facts] + [("dws", t) for t in built], days)
         built_days = self.spark.createDataFrame([(d,) for d in days], "dt string").withColumn("x", F.lit(1))
         self.wh.write_by_date(built_days, "meta", "history_built")
 
+    def _fill_days(self, tables: list[tuple[str, str]], days: list[str]) -> None:
+        """Gives days without rows their (empty) partition, so readers see a complete range."""
+        empty = {(layer, name): self.wh.read(layer, name).limit(0) for layer, name in tables}
+        together(partial(self.wh.write_day, rows, layer, name, d) for (layer, name), rows in empty.items()
+                 for d in days if not self.wh.has_partition(layer, name, d))
+
+    def build_totals_input(self, start: str, end: str) -> None:
+        """Builds what the to-date totals are carried from: orders per user and logins of every day in [start, end]."""
+        logins = FT.user_login(FT.page_view(self.raw.log())).where(F.col("date_id").between(lit_date(start), lit_date(end)))
+        orders = S.user_order_1d(FT.order_detail(self.raw), start, end)
+        together([partial(self.wh.write_by_date, orders, "dws", "dws_trade_user_order_1d"),
+                  partial(self.wh.write_by_date, logins.withColumn("dt", F.col("date_id")), "dwd", "dwd_user_login_inc")])
+        self._fill_days([("dws", "dws_trade_user_order_1d"), ("dwd", "dwd_user_login_inc")], C.day_range(start, end))
+
     def carry_state(self, end: str) -> None:
         """Carries user versions, open orders and to-date totals from the first day of history to ``end``, day by day."""
         days = C.day_range(self.first_day, end)
@@ -425,7 +433,7 @@ class DailyRun:
             for d in days:
                 step(d)
 
-        together(partial(carry, step) for step in (self.user_zip, self.trade_flow, self.summaries_td))
+        together(partial(carry, step) for step in (self.user_zip, self.trade_flow, *(partial(self.carry_total, t) for t in TOTALS)))
 
     def ensure_history(self, start: str, end: str) -> None:
         self.ensure_raw()
@@ -549,8 +557,7 @@ def backfill_date_range(spark: SparkSession, root: str, start: str = C.FIRST_DAY
     if days:
         run.raw = run.raw.within("0001-01-01", end)
         run.build_range(run.first_day, last)
-        run.carry_state(last)
-        together(partial(run.summaries_nd, d) for d in days)
+        together([partial(run.carry_state, last), *(partial(run.summaries_nd, d) for d in days)])
         together(partial(run.write_reports, d) for d in days)
     expected = spark.createDataFrame([(d, name) for d in days for name in R_NAMES], "dt string, table_name string")
     expected = expected.withColumn("dt", F.col("dt").cast("date"))
@@ -599,7 +606,7 @@ def verify_incremental_state(spark: SparkSession, root: str, day: str = C.DEFAUL
     """Compares the day-by-day state tables through ``day`` with a rebuild from all history."""
     run = DailyRun(spark, root, location=location)
     run.ensure_raw()
-    run.build_range(run.first_day, day)
+    run.build_totals_input(run.first_day, day)
     run.carry_state(day)
     src = run.raw
     versions = run.wh.read("dim", "dim_user_zip").drop("dt").unionByName(
@@ -613,12 +620,13 @@ def verify_incremental_state(spark: SparkSession, root: str, day: str = C.DEFAUL
         "dws_user_user_login_td": (run.wh.read_day("dws", "dws_user_user_login_td", day).drop("dt"),
                                    S.user_login_td_rebuild(FT.user_login(FT.page_view(src.log())), day)),
     }
-    rows = []
-    for name, (inc, reb) in pairs.items():
-        cols = sorted(inc.columns)
-        both = (run.wh.stage(inc.select(*cols, F.lit(1).alias("carried")), f"carried_{name}")
-                .unionByName(run.wh.stage(reb.select(*cols, F.lit(-1).alias("carried")), f"rebuilt_{name}")))
+
+    def compare(name: str, carried: DataFrame, rebuilt: DataFrame) -> tuple:
+        cols = sorted(carried.columns)
+        both = carried.select(*cols, F.lit(1).alias("carried")).unionByName(rebuilt.select(*cols, F.lit(-1).alias("carried")))
         counts = both.groupBy(*cols).agg(F.count_if(F.col("carried") > 0).alias("inc"), F.count_if(F.col("carried") < 0).alias("reb"))
-        rows.append((name, *counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("inc", "reb", F.abs(F.col("inc") - F.col("reb"))))).first()))
+        return (name, *counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("inc", "reb", F.abs(F.col("inc") - F.col("reb"))))).first())
+
+    rows = together(partial(compare, name, *pair) for name, pair in pairs.items())
     return spark.createDataFrame(rows, "table_name string, incremental_rows bigint, rebuilt_rows bigint, "
                                        "mismatched_rows bigint")

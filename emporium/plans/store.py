@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources import schemas as S
 from ..sources.landing import parse_changes
@@ -38,6 +39,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
+        self._schemas: dict[str, T.StructType] = {}
 
     # Paths ---------------------------------------------------------------------------------------
     def path(self, layer: str, table: str) -> str:
@@ -64,8 +66,11 @@ class Warehouse:
         return self.spark.read.option("basePath", p).parquet(p)
 
     def read_day(self, layer: str, table: str, day: str) -> DataFrame:
-        p = self.partition_path(layer, table, day)
-        return self.spark.read.parquet(p).withColumn("dt", F.lit(day).cast("date"))
+        """One day of a table; its columns are looked up in the files once a run."""
+        path, known = self.partition_path(layer, table, day), self._schemas.get(f"{layer}/{table}")
+        rows = (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
+        self._schemas[f"{layer}/{table}"] = rows.schema
+        return rows.withColumn("dt", F.lit(day).cast("date"))
 
     def read_days(self, layer: str, table: str, start: str, end: str) -> DataFrame:
         return self.read(layer, table).where(F.col("dt").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
@@ -84,11 +89,10 @@ class Warehouse:
         """Materialises ``df`` in this run's staging folder and returns it read back (lineage cut)."""
         p = f"{self.location}/_staging/{self.run_id}/{name}"
         df.write.mode("overwrite").parquet(p)
-        return self.spark.read.parquet(p)
+        return self.spark.read.schema(df.schema).parquet(p)
 
 
 def _with_dt(schema):
-    from pyspark.sql import types as T
     return T.StructType(list(schema.fields) + [T.StructField("dt", T.DateType())])
 
 
