@@ -103,10 +103,8 @@ class DailyRun:
 
     # Dimensions --------------------------------------------------------------------------------
     def dimensions(self, day: str, rebuild: bool = False) -> list[tuple[str, int]]:
-        out = []
-        for name, build in D.SNAPSHOT_DIMENSIONS.items():
-            self.wh.write_day(build(self.raw, day), "dim", name, day)
-            out.append((name, self._count_day("dim", name, day)))
+        together(partial(self.wh.write_day, build(self.raw, day), "dim", name, day) for name, build in D.SNAPSHOT_DIMENSIONS.items())
+        out = [(name, self._count_day("dim", name, day)) for name in D.SNAPSHOT_DIMENSIONS]
         self.user_zip(day, rebuild)
         return [*out, ("dim_user_zip", self._count_day("dim", "dim_user_zip_open", day))]
 
@@ -236,11 +234,8 @@ class DailyRun:
             "dws_traffic_session_page_view_1d": S.session_page_view_1d(views, day),
             "dws_traffic_page_visitor_page_view_1d": S.page_visitor_page_view_1d(views, day),
         }
-        out = []
-        for name, df in built.items():
-            self.wh.write_day(df, "dws", name, day)
-            out.append((name, self._count_day("dws", name, day)))
-        return out
+        together(partial(self.wh.write_day, df, "dws", name, day) for name, df in built.items())
+        return [(name, self._count_day("dws", name, day)) for name in built]
 
     def summaries_nd(self, day: str) -> list[tuple[str, int]]:
         start = C.shift(day, -29)
@@ -327,8 +322,7 @@ class DailyRun:
         return [(name, report_files.read_report_day(self.wh, name, day).count()) for name in R_NAMES]
 
     def write_reports(self, day: str) -> None:
-        for name, df in self.report_frames(day).items():
-            report_files.write_report_day(self.wh, name, df, day)
+        together(partial(report_files.write_report_day, self.wh, name, df, day) for name, df in self.report_frames(day).items())
 
     def publish(self, day: str, max_bad_ratio: float = C.MAX_BAD_RATIO) -> DataFrame:
         return report_files.publish(self.wh, list(R_NAMES), day, max_bad_ratio)
