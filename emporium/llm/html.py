@@ -19,6 +19,8 @@ STOP_WORDS = frozenset((
     "der die das und in zu den von mit ist des im für auf nicht ein eine als auch es an werden aus er hat dass sie nach bei um am sind noch wie "
     "le la les de des et un une du en est que qui dans pour sur pas au par avec il elle ce se plus ne sont aux ou son sa "
     "el los las y una por con no para es al lo como más su del o se fue ha sus le ya entre").split())
+#: Characters of scripts other than Latin.
+_OTHER_SCRIPT = re.compile("[\u0370-\u1cff\u1f00-\u1fff\u2e80-\ua4ff\ua800-\uaaff\uabc0-\ud7ff\uf900-\ufaff\ufb1d-\uffdc\U00010000-\U0001cfff\U00020000-\U0003ffff]+")
 #: Elements that never hold main text, and those that end a block.
 DROPPED = frozenset("head script style noscript template nav footer aside form select button textarea iframe svg object canvas dialog menu figure".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -77,8 +79,10 @@ def main_text(page: str | None, short: int = 70, long: int = 200, few: float = 0
     """The article of a page: good blocks in page order, joined by one space; empty for null.
 
     A block with more than ``links`` of link text is bad. One of up to ``short`` characters is undecided, and so is a
-    longer one with less than ``few`` stop words, unless it has ``long`` characters or more: that one is bad. Undecided
-    blocks follow their nearest decided neighbours, and are good where these differ or where no block is decided.
+    longer one with less than ``few`` stop words. Two kinds of longer blocks are decided without stop words: those mostly in
+    another script than Latin, for which none are listed, are good; those of ``long`` characters or more with hardly a space,
+    such as encoded data, are bad. Undecided blocks follow their nearest decided neighbours, and are good where these
+    differ or where no block is decided.
     """
     found = list(blocks(page or ""))
     labels: list[bool | None] = []
@@ -90,7 +94,9 @@ def main_text(page: str | None, short: int = 70, long: int = 200, few: float = 0
         elif heading or len(text) <= short:
             labels.append(None)
         else:
-            labels.append(True if stops >= few else False if len(text) >= long and stops == 0 and len(words) < len(text) / 40 else None)
+            other = 0 if text.isascii() else sum(map(len, _OTHER_SCRIPT.findall(text))) / len(text)
+            data = len(text) >= long and stops == 0 and len(words) < len(text) / 40 and other < 0.1
+            labels.append(True if stops >= few or other > 0.5 else False if data else None)
     before, after, last = [], [], None
     for label in labels:
         last = label if label is not None else last

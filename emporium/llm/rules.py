@@ -46,18 +46,22 @@ def text_rules(docs: DataFrame) -> DataFrame:
             .drop("words", "lines", "runs", "places"))
 
 
-def common_lines(docs: DataFrame, least: int, percent: float) -> DataFrame:
-    """Lines of a host that stand in at least ``least`` different texts and in ``percent`` % of the host's texts."""
+def common_lines(docs: DataFrame, many: int, percent: float, few: int = 3) -> DataFrame:
+    """Lines of a host that stand in ``many`` different texts, or in ``few`` if these are ``percent`` % of the host's texts.
+
+    The number decides for large hosts and the share for small ones, so a notice is found in a host of any size.
+    """
     texts = docs.select(F.col("source").alias("host"), F.xxhash64("text").alias("copy"), "text")
     lines = texts.select("host", "copy", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
-    counts = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
+    counts = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") >= min(few, many))
     hosts = texts.groupBy("host").agg(F.approx_count_distinct("copy").alias("all_texts"))
     same = F.col("host").eqNullSafe(F.col("h"))
-    return (counts.join(F.broadcast(hosts.withColumnRenamed("host", "h")), same).where(100 * F.col("texts") >= percent * F.col("all_texts"))
+    return (counts.join(F.broadcast(hosts.withColumnRenamed("host", "h")), same)
+            .where((F.col("texts") >= many) | (100 * F.col("texts") >= percent * F.col("all_texts")))
             .select("host", "line"))
 
 
-def judge(docs: DataFrame, least: int = 20, percent: float = 0.5, remain: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, many: int = 20, percent: float = 10, remain: float = 0.3) -> DataFrame:
     """Verdict of the quality rules on every document of ``docs(doc_id, text, source)``.
 
     Returns ``doc_id``, the counts of ``text_rules``, ``n_words_left`` without the common lines of the document's host,
@@ -66,7 +70,7 @@ def judge(docs: DataFrame, least: int = 20, percent: float = 0.5, remain: float
     ignored.
     """
     docs = docs.select("doc_id", "text", "source")
-    common = common_lines(docs, least, percent).select(F.struct("host", "line").alias("name"))
+    common = common_lines(docs, many, percent).select(F.struct("host", "line").alias("name"))
     found = text_rules(docs.withColumn("key", F.xxhash64("doc_id", "text", "source")))
     lines = (docs.select(F.xxhash64("doc_id", "text", "source").alias("key"), F.col("source").alias("host"), F.posexplode(F.split("text", "\n")).alias("at", "body"))
              .select("key", "at", F.struct("host", line_key(F.col("body")).alias("line")).alias("name"), F.size(words_of(F.col("body"))).alias("size")))

@@ -189,6 +189,13 @@ def test_page_text_is_the_article(spark):
     assert len(found) == 5 and found[1] == (2, None, "", 0)
 
 
+def test_long_texts_in_scripts_without_spaces_are_kept():
+    links = "<ul><li><a href='/'>Home</a><li><a href='/a'>About</a></ul>"
+    for text in ("这座房子是为住在里面的人用心建造的。" * 20, "この家は住む人のために丁寧に建てられた。" * 20, "บ้านหลังนี้สร้างขึ้นเพื่อผู้อยู่อาศัย" * 20):
+        assert main_text(f"<body>{links}<h1>{text[:9]}</h1><p>{text}</p><p>{text[:30]}</p>{links}") == f"{text[:9]} {text} {text[:30]}"
+    assert main_text(f"<p>{'QmFzZTY0' * 40}</p>") == ""
+
+
 def test_targets_share_all_words_and_respect_the_limit(spark):
     sizes = {"a": 100, "b": 1000, "c": 10, None: 500}
     found = {r.source: r.target for r in mixing.targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), [1.0, 2.0, 3.0]).collect()}
