@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,51 +22,133 @@ STOP_WORDS = frozenset((
     "el los las y una por con no para es al lo como más su del o se fue ha sus le ya entre").split())
 #: Characters of scripts other than Latin.
 _OTHER_SCRIPT = re.compile("[\u0370-\u1cff\u1f00-\u1fff\u2e80-\ua4ff\ua800-\uaaff\uabc0-\ud7ff\uf900-\ufaff\ufb1d-\uffdc\U00010000-\U0001cfff\U00020000-\U0003ffff]+")
-#: Elements that never hold main text, and those that end a block.
-DROPPED = frozenset("head script style noscript template nav footer aside form select button textarea iframe svg object canvas dialog menu figure".split())
+#: Elements that never hold main text, those that do not end a block, and those without content.
+DROPPED = frozenset("head script style noscript template nav footer aside select button textarea iframe svg object canvas dialog menu figure".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements of a page's head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: By start tag, the open elements whose end it implies, each kind with the elements that such an end does not leave.
+IMPLIED_ENDS: dict[str, list[tuple[tuple[str, ...], frozenset[str]]]] = {}
+for _names, _ended, _within in (
+        ("address article aside blockquote center details dialog dd dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu "
+         "nav ol p pre search section summary table ul", "p", "button caption object table td template th"),
+        ("li", "li", "menu ol table template ul"),
+        ("dd dt", "dd dt", "dl table template"),
+        ("option optgroup", "option", "datalist select"),
+        ("optgroup", "optgroup", "select"),
+        ("td th tr tbody thead tfoot", "td th caption", "table template"),
+        ("tr tbody thead tfoot", "tr", "table template"),
+        ("tbody thead tfoot", "tbody thead tfoot", "table template")):
+    for _name in _names.split():
+        IMPLIED_ENDS.setdefault(_name, []).append((tuple(_ended.split()), frozenset(_within.split())))
 #: Words in class, id or role that name page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|legal|masthead|menu|modal|nav\w*|newsletter|"
     r"notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|side|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Names that tell what a page has or shows, not what the element is.
+_STATE = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|opened|closed|collapsed|expanded))(?!\S)", re.I)
+_COMMENT = re.compile(r"(?:^|[\s_-])(?:comment|reply)(?:$|[\s_-])", re.I)
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
+def _steps(page: str) -> tuple[list[tuple[int, int, str, list[int], int | None]], list[list]]:
+    """Tags of a page and the elements that they open and close, also where an end tag is left out.
+
+    A step is a tag's begin and end in the page, its name, the elements it closes and the one it opens. An element is its
+    name, its attributes, and whether it holds the main part of the page: a ``main``, an ``h1``, or an article that is
+    neither a comment nor part of another one.
+    """
+    steps: list[tuple[int, int, str, list[int], int | None]] = []
+    elements: list[list] = []
+    stack: list[int] = []
+    count: defaultdict[str, int] = defaultdict(int)
+
+    def close(place: int) -> list[int]:
+        closed = stack[place:]
+        del stack[place:]
+        for i in closed:
+            count[elements[i][0]] -= 1
+        return closed
+
+    def last(names: tuple[str, ...], within: frozenset[str] = frozenset()) -> int | None:
+        """Place of the innermost open element with one of the names, unless an element of ``within`` is further in."""
+        if sum(map(count.__getitem__, names)):
+            for place in range(len(stack) - 1, -1, -1):
+                if elements[stack[place]][0] in names:
+                    return place
+                if elements[stack[place]][0] in within:
+                    break
+        return None
+
+    at = 0
+    for token in _TOKEN.finditer(page):
+        if stack and elements[stack[-1]][0] == "head" and page[at : token.start()].strip():
+            steps.append((at, at, "head", close(len(stack) - 1), None))
+        at = token.end()
+        tag, closed, opened = (token[3] or "").lower(), [], None
+        if token[2]:
+            if (place := last((tag,))) is not None:
+                closed = close(place)
+        elif tag:
+            if count["head"] and (tag == "body" or tag not in IN_HEAD and elements[stack[-1]][0] == "head"):
+                closed += close(last(("head",)))
+            for ended, within in IMPLIED_ENDS.get(tag, ()):
+                while (place := last(ended, within)) is not None:
+                    closed += close(place)
+            if tag in ("main", "h1") or tag == "article" and not count["article"] and not any(_COMMENT.search(" ".join(x)) for x in _NAMED.findall(token[4])):
+                if not any(count[name] for name in DROPPED):
+                    for i in reversed(stack):
+                        if elements[i][2]:
+                            break
+                        elements[i][2] = True
+            if tag not in VOID and not token[4].endswith("/"):
+                opened = len(elements)
+                elements.append([tag, token[4], False])
+                stack.append(opened)
+                count[tag] += 1
+        steps.append((token.start(), at, tag, closed, opened))
+    if stack and elements[stack[-1]][0] == "head" and page[at:].strip():
+        steps.append((at, at, "head", close(len(stack) - 1), None))
+    return steps, elements
+
+
+def _is_furniture(tag: str, attributes: str) -> bool:
+    """Whether an element's class, id or role names page furniture."""
+    return tag not in ("html", "body", "article", "main") and any(
+        FURNITURE.search(_STATE.sub(" ", " ".join(filter(None, x)))) for x in _NAMED.findall(attributes))
+
+
 def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
     """Text of each block outside page furniture, how many of its characters are links, and whether it is a heading."""
-    open_tags: list[tuple[str, bool]] = []
+    steps, elements = _steps(page)
+    drops = [False] * len(elements)
     text, linked, dropped, links, heading, articles, at = [], 0, 0, 0, False, 0, 0
 
     def block() -> tuple[str, int, bool]:
         return " ".join(html.unescape("".join(text)).split()), linked, heading
 
-    for token in _TOKEN.finditer(page):
-        if token.start() > at and not dropped:
-            text.append(page[at : token.start()])
-            linked += (token.start() - at) * bool(links)
-        at = token.end()
-        tag = (token[3] or "").lower()
+    for start, end, tag, closed, opened in steps:
+        if start > at and not dropped:
+            text.append(page[at:start])
+            linked += (start - at) * bool(links)
+        at = end
         if not tag:
             continue
         if tag not in INLINE:
             if text and (found := block())[0]:
                 yield found
             text, linked, heading = [], 0, False
-        if token[2]:
-            place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if place is not None:
-                for name, drops in open_tags[place:]:
-                    dropped -= drops
-                    links -= name == "a"
-                    articles -= name in ("article", "main")
-                del open_tags[place:]
-        elif tag not in VOID and not token[4].endswith("/"):
-            drops = (tag in DROPPED or tag == "header" and not articles
-                     or tag not in ("html", "body", "article", "main") and any(FURNITURE.search(" ".join(filter(None, x))) for x in _NAMED.findall(token[4])))
-            open_tags.append((tag, drops))
-            dropped += drops
+        for i in closed:
+            name = elements[i][0]
+            dropped -= drops[i]
+            links -= name == "a"
+            articles -= name in ("article", "main")
+        if opened is not None:
+            _, attributes, holds_main = elements[opened]
+            drops[opened] = tag in DROPPED or tag == "header" and not articles or not holds_main and (tag == "form" or _is_furniture(tag, attributes))
+            dropped += drops[opened]
             links += tag == "a"
             articles += tag in ("article", "main")
             heading = heading or re.fullmatch("h[1-6]", tag) is not None

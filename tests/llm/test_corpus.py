@@ -196,6 +196,24 @@ def test_long_texts_in_scripts_without_spaces_are_kept():
     assert main_text(f"<p>{'QmFzZTY0' * 40}</p>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div class='page has-sidebar'><h1>{0}</h1><p>{0}</p></div>",
+    "<body><div class='nav-open'><h2>{0}</h2><p>{0}</p></div>",
+    "<body><div class='sidebar'><div><article><p>{0}</p><p>{0}</p></article></div></div>",
+    "<body><form id=page><main><p>{0}</p><p>{0}</p></main></form>",
+    "<html><head><title>x</title><meta charset=utf-8><body><p>{0}<p>{0}",
+    "<head><title>x</title><link rel=x><p>{0}<p>{0}",
+    "<body><p class='notice'>{1}<p>{0}<div>{0}</div>",
+    "<body><ul><li class='ad'>{1}<li>{0}<li>{0}</ul>",
+    "<body><table><tr><td class='ad'>{1}<td>{0}<tr class='ad'><td>{1}<tr><td>{0}</table>",
+    "<body><article><p>{0}<p>{0}<div id=comments><article><p>{1}</article></div></article>",
+    "<body><article><p>{0}<p>{0}</article><div id=comments><article class='comment'><p>{1}</article></div>",
+])
+def test_page_furniture_does_not_take_the_article_along(page):
+    text, other = "This is the story of a house that was built with care and for the people who live in it.", "We were the first of all who had this to say, and it was not the last that you hear."
+    assert main_text(page.format(text, other)) == f"{text} {text}"
+
+
 def test_targets_share_all_words_and_respect_the_limit(spark):
     sizes = {"a": 100, "b": 1000, "c": 10, None: 500}
     found = {r.source: r.target for r in mixing.targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), [1.0, 2.0, 3.0]).collect()}
