@@ -137,6 +137,15 @@ def test_texts_of_common_lines_are_rejected_and_others_kept(spark):
     assert kept == {i: i % 2 == 0 for i in range(100)}
 
 
+@pytest.mark.parametrize(("texts", "with_notice"), [(50, 11), (6000, 25)])
+def test_common_lines_are_found_in_small_and_large_hosts(spark, texts, with_notice):
+    chance = random.Random(8)
+    notice = _sentence(chance, 60)
+    rows = [(i, f"{notice}\npage {i}" if i < with_notice else f"{_sentence(chance, 60, 5000)}\npair {i // 2}", "site") for i in range(texts)]
+    found = judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("n_words_left < n_words")
+    assert {tuple(r) for r in found.select("doc_id", "n_words_left", "kept").collect()} == {(i, 2, False) for i in range(with_notice)}
+
+
 def test_language_of_held_out_texts(spark, docs, no_docs):
     words = {"en": "the of and house with which were", "de": "der und das nicht haus schön werden", "fr": "les des une maison où être avec"}
     chance = random.Random(3)
