@@ -3,27 +3,25 @@
 Sources are file streams over the landing folder (in production the same code
 reads the message-bus topics; only ``stream_source`` changes). Every job is
 checkpointed under the warehouse root, so a stopped job restarts where it
-left off, and every sink write is a keyed merge, so replaying a micro-batch
-after a failure leaves the sink unchanged.
-
-* Windowed summaries use event-time windows with a watermark of the allowed
-  lateness, in update mode: each micro-batch emits the windows it changed and
-  the sink replaces them by key; rows later than the watermark are dropped by
-  Spark, so a closed window never changes.
-* Jobs that need per-key history (a user's first payment day, a user's last
-  login day, the latest change per id) keep it in keyed state tables merged
-  by ``foreachBatch``; the daily counts are derived from those tables.
+left off.
+
+Each micro-batch adds its records to a state table, in a folder of its own and
+by event day, so replaying a batch after a failure replaces what it wrote.
+No watermark is used: records count however late or out of order they come.
+Repeats are removed and results computed from the state table with ordinary
+aggregates, which combine before the shuffle and hold no day's ids in one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions.columns import date_part, utc_date_of_millis
+from ..functions.columns import date_part, utc_date_of_millis, utc_date_of_seconds
 from ..operators import facts as FT
 from ..operators.keyed import first_per_key, last_per_key
 from ..plans.store import Warehouse, default_location
@@ -31,7 +29,9 @@ from ..sources import schemas as S
 from ..sources.ingest import log_accepted
 from ..sources.landing import feed_validity, typed_payload
 
-LATENESS = "3 days"
+#: What tells two log lines or two change records apart.
+LINE = ["common", "page", "ts", "rest_hash"]
+CHANGE = ["src_table", "op_type", "ts", "xid", "data", "old"]
 
 
 def stream_source(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -49,45 +49,36 @@ def _workspace(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, default_location(spark, root))
 
 
-def run_to_end(stream: DataFrame, wh: Warehouse, name: str, batch_fn: Callable[[DataFrame, int], None],
-               mode: str = "append") -> None:
+def run_to_end(stream: DataFrame, wh: Warehouse, name: str, batch_fn: Callable[[DataFrame, int], None]) -> None:
     """Runs a stream until its input is drained (``availableNow``), resuming from its checkpoint."""
-    q = (stream.writeStream.outputMode(mode).foreachBatch(batch_fn)
-         .option("checkpointLocation", wh.path("checkpoints", name))
+    q = (stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", wh.path("stream_checkpoints", name))
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def merge_by_key(wh: Warehouse, table: str, updates: DataFrame, keys: list[str], batch_id: int,
-                 prefer: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Replaces rows of a dt-partitioned state table by key with ``updates`` (idempotent per batch).
-
-    ``prefer`` optionally reduces stored and new rows of one key to the winning row.
-    """
-    path = wh.path("streams", table)
-    touched = updates.select("dt").distinct()
-    if wh.exists(path):
-        stored = wh.read("streams", table).join(touched, "dt", "left_semi")
-        if prefer is None:
-            new_keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in [*keys, "dt"]])
-            same = [stored[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in [*keys, "dt"]]
-            cond = same[0]
-            for c in same[1:]:
-                cond = cond & c
-            merged = stored.join(new_keys, cond, "left_anti").unionByName(updates)
-        else:
-            merged = prefer(stored.unionByName(updates))
-    else:
-        merged = updates if prefer is None else prefer(updates)
-    merged = wh.stage(merged, f"{table}_batch_{batch_id}")
-    wh.write_by_date(merged, "streams", table)
+def _stored(wh: Warehouse, path: str, like: DataFrame) -> DataFrame:
+    """A stored table with the columns of ``like``; empty when nothing has been written yet."""
+    if not wh.exists(path):
+        return wh.spark.createDataFrame([], like.schema)
+    return wh.spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def _read_state(wh: Warehouse, table: str, schema: str) -> DataFrame:
-    path = wh.path("streams", table)
-    if wh.exists(path):
-        return wh.read("streams", table)
-    return wh.spark.createDataFrame([], schema)
+def all_records(stream: DataFrame, wh: Warehouse, name: str) -> DataFrame:
+    """Adds the new records of a stream to its state table, by their ``dt``, and returns the whole table."""
+    path = wh.path("stream_records", name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("dt").parquet(f"{path}/batch={batch_id}")
+
+    run_to_end(stream, wh, name, write)
+    return _stored(wh, path, stream)
+
+
+def _served(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Writes a result to its serving table, partitioned by ``dt``, and returns the table."""
+    rows = rows.where(F.col("dt").isNotNull())
+    wh.write_by_date(rows, "streams", name)
+    return _stored(wh, wh.path("streams", name), rows)
 
 
 # ----------------------------------------------------------------------------------------------
@@ -98,33 +89,20 @@ def feed_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_source(spark, root, "db_changes")
 
 
-def table_changes(feed: DataFrame, table: str, event_time=None) -> DataFrame:
-    """Valid change records of one table with the payload typed; exact redeliveries once."""
+def table_changes(feed: DataFrame, table: str) -> DataFrame:
+    """Valid change records of one table with the payload typed."""
     rows = feed.where((F.col("src_table") == table) & feed_validity(feed))
-    rows = rows.select("op_type", "ts", "xid", "data", "old", typed_payload(F.col("data"), table).alias("p"))
-    rows = rows.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", LATENESS)
-    return rows.dropDuplicatesWithinWatermark(["op_type", "ts", "xid", "data", "old"])
+    return rows.select("op_type", "ts", "old", typed_payload(F.col("data"), table).alias("p"))
 
 
-def page_view_stream(spark: SparkSession, root: str) -> DataFrame:
-    log = stream_source(spark, root, "app_log")
-    lines = log.where(F.col("page").isNotNull() & F.col("page.page_id").isNotNull() & F.col("ts").isNotNull())
-    lines = lines.withColumn("rest_hash", F.xxhash64("actions", "displays", "start", "err"))
-    lines = lines.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", LATENESS)
-    return lines.dropDuplicatesWithinWatermark(["common", "page", "ts", "rest_hash"])
+def log_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_source(spark, root, "app_log").withColumn("rest_hash", F.xxhash64("actions", "displays", "start", "err"))
 
 
-def _daily_window(df: DataFrame, keys: list[str], aggs: list, wh: Warehouse, name: str,
-                  event_time: str = "event_time") -> DataFrame:
-    """Tumbling one-day windows by ``keys``, merged by key into ``streams/<name>``; returns the final table."""
-    agg = df.groupBy(F.window(event_time, "1 day").alias("w"), *keys).agg(*aggs)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("dt", F.to_date(F.col("w.start"))).drop("w")
-        merge_by_key(wh, name, rows, keys, batch_id)
-
-    run_to_end(agg, wh, name, write, mode="update")
-    return wh.read("streams", name)
+def page_views(spark: SparkSession, root: str, wh: Warehouse, name: str) -> DataFrame:
+    """All page views so far, exact repeats once."""
+    lines = log_stream(spark, root).where(F.col("page.page_id").isNotNull() & F.col("ts").isNotNull())
+    return all_records(lines.select(*LINE, utc_date_of_millis("ts").alias("dt")), wh, name).dropDuplicates(LINE)
 
 
 # ----------------------------------------------------------------------------------------------
@@ -134,96 +112,70 @@ def _daily_window(df: DataFrame, keys: list[str], aggs: list, wh: Warehouse, nam
 def stream_window_summary(spark: SparkSession, root: str, seconds: int = 10) -> DataFrame:
     """Page views in tumbling event-time windows by version, channel, province and new-visitor flag."""
     wh = _workspace(spark, root)
-    views = page_view_stream(spark, root)
+    name = f"window_summary_{seconds}s"
     keys = [F.col("common.vc").alias("version_code"), F.col("common.ch").alias("channel"),
             F.col("common.ar").alias("province_id"), F.col("common.is_new").alias("is_new")]
-    agg = views.groupBy(F.window("event_time", f"{seconds} seconds").alias("w"), *keys).agg(
-        F.count(F.lit(1)).alias("pv_count"), F.size(F.collect_set("common.mid")).cast("bigint").alias("uv_count"),
-        F.size(F.collect_set("common.sid")).cast("bigint").alias("sv_count"),
+    windows = page_views(spark, root, wh, name).groupBy(F.window(F.timestamp_millis("ts"), f"{seconds} seconds").alias("w"), *keys).agg(
+        F.count(F.lit(1)).alias("pv_count"), F.count_distinct("common.mid").alias("uv_count"),
+        F.count_distinct("common.sid").alias("sv_count"),
         F.sum(F.coalesce(F.col("page.during_time").try_cast("bigint"), F.lit(0))).alias("dur_sum"))
-    name = f"window_summary_{seconds}s"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "version_code", "channel",
-                            "province_id", "is_new", "pv_count", "uv_count", "sv_count", "dur_sum",
-                            utc_date_of_millis(F.unix_millis(F.col("w.start"))).alias("dt"))
-        merge_by_key(wh, name, rows, ["stt", "version_code", "channel", "province_id", "is_new"], batch_id)
-
-    run_to_end(agg, wh, name, write, mode="update")
-    return wh.read("streams", name).select("stt", "edt", "version_code", "channel", "province_id", "is_new",
-                                           "pv_count", "uv_count", "sv_count", "dur_sum", "dt")
+    return _served(wh, name, windows.select(
+        F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "version_code", "channel", "province_id", "is_new",
+        "pv_count", "uv_count", "sv_count", "dur_sum", utc_date_of_millis(F.unix_millis(F.col("w.start"))).alias("dt")))
 
 
 def stream_page_visitor_window(spark: SparkSession, root: str) -> DataFrame:
     """Daily distinct visitors of the home page and of product detail pages."""
     wh = _workspace(spark, root)
-    views = page_view_stream(spark, root)
     mid, page = F.col("common.mid"), F.col("page.page_id")
-    out = _daily_window(views, [], [
-        F.size(F.collect_set(F.when(page == C.PAGE_HOME, mid))).cast("bigint").alias("home_uv_count"),
-        F.size(F.collect_set(F.when(page == C.PAGE_DETAIL, mid))).cast("bigint").alias("good_detail_uv_count")],
-        wh, "page_visitor_window")
-    return out.select("dt", "home_uv_count", "good_detail_uv_count")
+    return _served(wh, "page_visitor_window", page_views(spark, root, wh, "page_visitor_window").groupBy("dt").agg(
+        F.count_distinct(F.when(page == C.PAGE_HOME, mid)).alias("home_uv_count"),
+        F.count_distinct(F.when(page == C.PAGE_DETAIL, mid)).alias("good_detail_uv_count")))
 
 
-def _inserts(spark: SparkSession, root: str, table: str) -> DataFrame:
-    rows = table_changes(feed_stream(spark, root), table).where(F.col("op_type") == "insert")
-    rows = rows.withColumn("id", F.col("p.id").cast("string")).where(F.col("id").isNotNull())
-    return rows.dropDuplicatesWithinWatermark(["id"])
+def _inserts(spark: SparkSession, root: str, wh: Warehouse, name: str, table: str, *values: Column) -> DataFrame:
+    """The earliest insert of every id of a table, with ``values`` and the day of its creation."""
+    rows = table_changes(feed_stream(spark, root), table).where((F.col("op_type") == "insert") & F.col("p.id").isNotNull())
+    rows = rows.select(F.col("p.id").cast("string").alias("id"), "ts", *values, date_part(F.col("p.create_time")).alias("dt"))
+    return first_per_key(all_records(rows, wh, name), ["id"], ["ts"])
 
 
 def stream_register_window(spark: SparkSession, root: str) -> DataFrame:
     """Daily count of new user registrations."""
     wh = _workspace(spark, root)
-    rows = _inserts(spark, root, "user_info").withColumn("ct", _event_time_of_text_col("p.create_time"))
-    out = _daily_window(rows, [], [F.size(F.collect_set("id")).cast("bigint").alias("register_count")], wh,
-                        "register_window", event_time="ct")
-    return out.select("dt", "register_count")
-
-
-def _event_time_of_text_col(c: str):
-    return F.try_to_timestamp(F.col(c), F.lit("yyyy-MM-dd HH:mm:ss"))
+    users = _inserts(spark, root, wh, "register_window", "user_info")
+    return _served(wh, "register_window", users.groupBy("dt").agg(F.count("id").alias("register_count")))
 
 
 def stream_cart_add_window(spark: SparkSession, root: str) -> DataFrame:
     """Daily number of distinct users adding to a cart."""
     wh = _workspace(spark, root)
-    rows = _inserts(spark, root, "cart_info").withColumn("ct", _event_time_of_text_col("p.create_time"))
-    out = _daily_window(rows, [], [F.size(F.collect_set(F.col("p.user_id").cast("string"))).cast("bigint")
-                                   .alias("cart_add_uu_count")], wh, "cart_add_window", event_time="ct")
-    return out.select("dt", "cart_add_uu_count")
+    adds = _inserts(spark, root, wh, "cart_add_window", "cart_info", F.col("p.user_id").cast("string").alias("user_id"))
+    return _served(wh, "cart_add_window", adds.groupBy("dt").agg(F.count_distinct("user_id").alias("cart_add_uu_count")))
 
 
 def stream_order_window_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Daily orders and revenue per province from order creations."""
     wh = _workspace(spark, root)
-    rows = (_inserts(spark, root, "order_info").withColumn("ct", _event_time_of_text_col("p.create_time"))
-            .withColumn("province_id", F.col("p.province_id").cast("string")))
-    out = _daily_window(rows, ["province_id"], [
-        F.size(F.collect_set("id")).cast("bigint").alias("order_count"),
-        F.coalesce(F.sum("p.total_amount"), F.lit(0)).cast(S.MONEY).alias("order_amount")],
-        wh, "order_window_by_province", event_time="ct")
-    return out.select("dt", "province_id", "order_count", "order_amount")
+    orders = _inserts(spark, root, wh, "order_window_by_province", "order_info",
+                      F.col("p.province_id").cast("string").alias("province_id"), F.col("p.total_amount").alias("total_amount"))
+    return _served(wh, "order_window_by_province", orders.groupBy("dt", "province_id").agg(
+        F.count("id").alias("order_count"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(S.MONEY).alias("order_amount"))).select(
+        "dt", "province_id", "order_count", "order_amount")
 
 
 def stream_payment_window(spark: SparkSession, root: str) -> DataFrame:
-    """Daily distinct paying users and first-time payers; per-user first payment day kept as keyed state."""
+    """Daily distinct paying users and first-time payers."""
     wh = _workspace(spark, root)
     pays = table_changes(feed_stream(spark, root), "payment_info")
     pays = pays.where((F.col("op_type") == "update") & F.coalesce(
         F.map_contains_key(F.from_json("old", "map<string,string>"), "payment_status"), F.lit(False))
         & (F.col("p.payment_status") == C.PAYMENT_SUCCEEDED))
-    pays = pays.withColumn("pid", F.col("p.id").cast("string")).dropDuplicatesWithinWatermark(["pid"])
-    pays = pays.select(F.col("p.user_id").cast("string").alias("user_id"),
+    pays = pays.select(F.col("p.id").cast("string").alias("id"), "ts", F.col("p.user_id").cast("string").alias("user_id"),
                        date_part(F.col("p.callback_time")).alias("dt"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        days = batch.where(F.col("user_id").isNotNull() & F.col("dt").isNotNull()).distinct()
-        merge_by_key(wh, "payment_user_days", days, ["user_id"], batch_id,
-                     prefer=lambda df: df.distinct())
-
-    run_to_end(pays, wh, "payment_window", write)
-    user_days = _read_state(wh, "payment_user_days", "user_id string, dt date")
+    pays = first_per_key(all_records(pays, wh, "payment_window"), ["id"], ["ts"])
+    user_days = pays.where(F.col("user_id").isNotNull() & F.col("dt").isNotNull()).select("user_id", "dt").distinct()
     first = user_days.groupBy("user_id").agg(F.min("dt").alias("first_day"))
     j = user_days.join(first, "user_id")
     return j.groupBy("dt").agg(F.count_distinct("user_id").alias("payment_suc_uu_count"),
@@ -233,23 +185,13 @@ def stream_payment_window(spark: SparkSession, root: str) -> DataFrame:
 def stream_user_login_window(spark: SparkSession, root: str) -> DataFrame:
     """Daily distinct logged-in users and users back after eight or more idle days."""
     wh = _workspace(spark, root)
-    views = page_view_stream(spark, root)
+    views = log_stream(spark, root).where(F.col("page.page_id").isNotNull() & F.col("ts").isNotNull())
     signed = views.select(
         F.col("common.sid").alias("session_id"),
         F.when(F.col("common.uid") != "", F.col("common.uid")).alias("user_id"),
-        F.timestamp_millis("ts").alias("view_time"), F.col("page.page_id").alias("page_id"))
+        F.timestamp_millis("ts").alias("view_time"), F.col("page.page_id").alias("page_id"), utc_date_of_millis("ts").alias("dt"))
     signed = signed.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first = first_per_key(batch, ["session_id"], ["view_time", "page_id"], ["user_id", "view_time", "page_id"])
-        first = first.withColumn("dt", F.lit("1970-01-01").cast("date"))
-        merge_by_key(wh, "login_session_first", first, ["session_id"], batch_id,
-                     prefer=lambda df: first_per_key(df, ["session_id"], ["view_time", "page_id"],
-                                                     ["user_id", "view_time", "page_id", "dt"]))
-
-    run_to_end(signed, wh, "user_login_window", write)
-    sessions = _read_state(wh, "login_session_first",
-                           "session_id string, user_id string, view_time timestamp, page_id string, dt date")
+    sessions = first_per_key(all_records(signed, wh, "user_login_window"), ["session_id"], ["view_time", "page_id"], ["user_id", "view_time"])
     days = sessions.select("user_id", FT.utc_date_of_view("view_time").alias("day")).distinct()
     from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy("day")
@@ -262,25 +204,18 @@ def stream_user_login_window(spark: SparkSession, root: str) -> DataFrame:
 def stream_sync_dimensions(spark: SparkSession, root: str, routes: list[str] | None = None) -> DataFrame:
     """Mirrors routed source tables from the change stream into keyed tables (latest change per id wins)."""
     wh = _workspace(spark, root)
-    routes = routes or _routes(spark, wh)
     feed = feed_stream(spark, root)
-    rows = (feed.where(F.col("src_table").isin(routes) & F.json_object_keys("data").isNotNull())
-            .withColumn("id", F.get_json_object("data", "$.id")).where(F.col("id").isNotNull())
-            .select("src_table", "id", "op_type", "ts", "xid", F.col("data").alias("row_json")))
-
-    def newest(df: DataFrame) -> DataFrame:
-        return last_per_key(df, ["src_table", "id"], ["ts", "xid", "row_json"], ["op_type", "ts", "xid",
-                                                                               "row_json", "dt"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(wh, "dimension_mirror", newest(batch.withColumn("dt", F.lit("1970-01-01").cast("date"))),
-                     ["src_table", "id"], batch_id, prefer=newest)
-
-    run_to_end(rows, wh, "sync_dimensions", write)
-    mirror = _read_state(wh, "dimension_mirror", "src_table string, id string, op_type string, ts bigint, "
-                                                 "xid bigint, row_json string, dt date")
-    return mirror.where((F.col("op_type") != "delete") & F.col("src_table").isin(routes)).select(
-        "src_table", "id", "ts", "row_json")
+    mirrors = []
+    for table in routes or _routes(spark, wh):
+        rows = (feed.where((F.col("src_table") == table) & F.json_object_keys("data").isNotNull())
+                .withColumn("id", F.get_json_object("data", "$.id")).where(F.col("id").isNotNull())
+                .select("src_table", "id", "op_type", "ts", "xid", F.col("data").alias("row_json"), utc_date_of_seconds("ts").alias("dt")))
+        newest = last_per_key(all_records(rows, wh, f"changes_{table}"), ["src_table", "id"], ["ts", "xid", "row_json"],
+                              ["op_type", "ts", "row_json"])
+        rows = newest.where(F.col("op_type") != "delete").select("src_table", "id", "ts", "row_json")
+        rows.write.mode("overwrite").parquet(wh.path("streams", f"mirror_{table}"))
+        mirrors.append(_stored(wh, wh.path("streams", f"mirror_{table}"), rows))
+    return reduce(DataFrame.unionByName, mirrors)
 
 
 def _routes(spark: SparkSession, wh: Warehouse) -> list[str]:
@@ -316,79 +251,54 @@ def _split_routes(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def stream_split_facts(spark: SparkSession, root: str) -> DataFrame:
     """Splits the raw streams into one output per business process, as routed by a configuration table."""
     wh = _workspace(spark, root)
-    routes = _split_routes(spark, wh).collect()
+    log, feed = log_stream(spark, root), feed_stream(spark, root)
+    feed = feed.where(feed_validity(feed))
     counts = []
-    log = stream_source(spark, root, "app_log")
-    log = (log.withColumn("rest_hash", F.xxhash64("actions", "displays", "start", "err"))
-           .withColumn("event_time", F.timestamp_millis(F.coalesce("ts", F.lit(0))))
-           .withWatermark("event_time", LATENESS)
-           .dropDuplicatesWithinWatermark(["common", "page", "ts", "rest_hash"]))
-    feed = feed_stream(spark, root)
-    feed = (feed.where(feed_validity(feed)).withColumn("event_time", F.timestamp_seconds("ts"))
-            .withWatermark("event_time", LATENESS)
-            .dropDuplicatesWithinWatermark(["src_table", "op_type", "ts", "xid", "data", "old"]))
-
-    def route(process: str, stream: str, condition: str, key: str | None):
+    for process, stream, condition, key in _split_routes(spark, wh).collect():
         if stream == "log":
-            rows = log.where(condition)
+            rows, record = log.where(condition).withColumn("dt", utc_date_of_millis("ts")), LINE
             if key in ("displays", "actions"):
-                rows = rows.select(F.posexplode(key).alias("pos", "item"), "common", "ts", "rest_hash")
-                rows = rows.select(F.xxhash64("common", "ts", "rest_hash", "pos").alias("record"), "item")
+                rows, record = rows.select(*LINE, "dt", F.posexplode(key).alias("pos", "item")), [*LINE, "pos"]
             else:
-                rows = rows.select(F.xxhash64("common", "page", "ts", "rest_hash").alias("record"))
-            return rows
-        rows = feed.where((F.col("src_table") == stream) & F.expr(condition))
-        rows = rows.withColumn("record", F.get_json_object("data", "$.id")).where(F.col("record").isNotNull())
-        return rows.dropDuplicatesWithinWatermark(["record"]).select("record", "data")
-
-    for r in routes:
-        name = f"split_{r['process']}"
-        stream = route(r["process"], r["stream"], r["condition"], r["key"])
-
-        def write(batch: DataFrame, batch_id: int, name=name) -> None:
-            rows = batch.select(F.col("record").cast("string").alias("record")).distinct().withColumn(
-                "dt", F.lit("1970-01-01").cast("date"))
-            merge_by_key(wh, name, rows, ["record"], batch_id)
-
-        run_to_end(stream, wh, name, write)
-        counts.append(_read_state(wh, name, "record string, dt date").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(r["process"]).alias("process"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+                rows = rows.select(*LINE, "dt", "start", "err")
+        else:
+            rows = feed.where((F.col("src_table") == stream) & F.expr(condition)).withColumn("record", F.get_json_object("data", "$.id"))
+            rows, record = rows.where(F.col("record").isNotNull()).select("record", "data", utc_date_of_seconds("ts").alias("dt")), ["record"]
+        counts.append(all_records(rows, wh, f"split_{process}").select(*record).distinct().agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(process).alias("process"), "rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _land(batch: DataFrame, batch_id: int, wh: Warehouse, path: str, record: list[str], folders: list[str]) -> None:
+    """Writes the records of a batch that no earlier batch has landed on the same day, each once."""
+    path, name = wh.path("streams", path), F.struct(*record, "dt").alias("record")
+    batch = batch.dropDuplicates([*record, "dt"])
+    if batch_id and wh.exists(path):
+        days = [r["dt"] for r in batch.select("dt").distinct().collect()]
+        landed = wh.spark.read.schema(batch.schema.add("batch", "long")).parquet(path)
+        landed = landed.where((F.col("batch") < batch_id) & (F.col("dt").isin([d for d in days if d is not None]) | F.col("dt").isNull()))
+        batch = batch.withColumn("record", name).join(landed.select(name), "record", "left_anti").drop("record")
+    batch.write.mode("overwrite").partitionBy(*folders).parquet(f"{path}/batch={batch_id}")
 
 
 def stream_land_raw(spark: SparkSession, root: str) -> DataFrame:
     """Lands both raw streams in per-table, per-day folders, quarantining bad records; exact repeats once."""
     wh = _workspace(spark, root)
-    log = stream_source(spark, root, "app_log")
-    log = (log.withColumn("rest_hash", F.xxhash64("actions", "displays", "start", "err"))
-           .withColumn("event_time", F.timestamp_millis(F.coalesce("ts", F.lit(0))))
-           .withWatermark("event_time", LATENESS)
-           .dropDuplicatesWithinWatermark(["common", "page", "ts", "rest_hash", "dt"]))
-    feed = feed_stream(spark, root)
-    feed = (feed.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", LATENESS)
-            .dropDuplicatesWithinWatermark(["src_table", "op_type", "ts", "xid", "data", "old", "dt"]))
+    log, feed = log_stream(spark, root), feed_stream(spark, root)
 
     def land_log(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(log_accepted())
-        (ok.drop("event_time", "rest_hash").write.mode("overwrite").partitionBy("dt")
-         .parquet(wh.path("streams", f"landed/log/batch={batch_id}")))
-        (batch.where(~log_accepted()).drop("event_time", "rest_hash").write.mode("overwrite")
-         .parquet(wh.path("streams", f"quarantine/log/batch={batch_id}")))
+        _land(batch.where(log_accepted()), batch_id, wh, "landed_log", LINE, ["dt"])
+        _land(batch.where(~log_accepted()), batch_id, wh, "quarantined_log", LINE, ["dt"])
 
     def land_feed(batch: DataFrame, batch_id: int) -> None:
-        valid = feed_validity(batch)
-        (batch.where(valid).drop("event_time").write.mode("overwrite").partitionBy("src_table", "dt")
-         .parquet(wh.path("streams", f"landed/feed/batch={batch_id}")))
-        (batch.where(~valid).drop("event_time").write.mode("overwrite")
-         .parquet(wh.path("streams", f"quarantine/feed/batch={batch_id}")))
+        valid = F.coalesce(feed_validity(batch), F.lit(False))
+        _land(batch.where(valid), batch_id, wh, "landed_feed", CHANGE, ["src_table", "dt"])
+        _land(batch.where(~valid), batch_id, wh, "quarantined_feed", CHANGE, ["src_table", "dt"])
 
     run_to_end(log, wh, "land_log", land_log)
     run_to_end(feed, wh, "land_feed", land_feed)
-    landed_log = spark.read.parquet(wh.path("streams", "landed/log")).groupBy("dt").agg(
+    landed_log = _stored(wh, wh.path("streams", "landed_log"), log).groupBy("dt").agg(
         F.count(F.lit(1)).alias("rows")).select(F.lit("log").alias("stream_name"), "dt", "rows")
-    landed_feed = spark.read.parquet(wh.path("streams", "landed/feed")).groupBy("src_table", "dt").agg(
+    landed_feed = _stored(wh, wh.path("streams", "landed_feed"), feed).groupBy("src_table", "dt").agg(
         F.count(F.lit(1)).alias("rows")).select(F.col("src_table").alias("stream_name"), "dt", "rows")
     return landed_log.unionByName(landed_feed)

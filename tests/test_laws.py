@@ -53,3 +53,18 @@ def test_streams_equal_batch(spark, data_dir):
     assert mirror.exceptAll(state).count() == 0 and state.exceptAll(mirror).count() == 0
     # A rerun from the checkpoint changes nothing.
     assert streams.stream_window_summary(spark, root).agg(F.sum("pv_count")).first()[0] == views
+
+
+def test_streams_count_records_in_any_order(spark, data_dir, tmp_path):
+    """Both inputs as folders of two files, the newer days first."""
+    root, mixed = f"{data_dir}/sf0.001", str(tmp_path)
+    valid = {"app_log": ingest.log_accepted(), "db_changes": F.get_json_object("data", "$").isNotNull()}
+    records = 0
+    for table, accepted in valid.items():
+        rows = spark.read.parquet(f"{root}/{table}.parquet")
+        records += rows.where(accepted).distinct().count()
+        for part in (F.col("dt") >= "2026-06-25", F.col("dt") < "2026-06-25"):
+            rows.where(part).coalesce(1).write.mode("append").parquet(f"{mixed}/{table}.parquet")
+    assert streams.stream_window_summary(spark, mixed).agg(F.sum("pv_count")).first()[0] == tables.dwd_traffic_page_view_inc(spark, root).count()
+    assert streams.stream_register_window(spark, mixed).agg(F.sum("register_count")).first()[0] == tables.dwd_user_register_inc(spark, root).count()
+    assert streams.stream_land_raw(spark, mixed).agg(F.sum("rows")).first()[0] == records
