@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from emporium.llm.quality import score_quality
 from emporium.llm.rules import judge
 from emporium.llm.shards import place
 from emporium.llm.substrings import repeat_digest
+from emporium.llm.tokens import count_tokens
 from emporium.llm.urls import filter_urls
 
 #: Weights of the sources in code point order, repeated as often as needed.
@@ -87,3 +90,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard of every document, and its place there; shards have near-equal sizes."""
     return (place(_table(spark, root, "documents"), SHARDS).withColumn("law", F.lit("bytes"))
             .withColumn("grown_shard", F.lit(None).cast("int")))
+
+
+def document_tokens(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Tokens of every document by a SentencePiece model, by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``."""
+    with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return count_tokens(_table(spark, root, "documents"), file.read())
