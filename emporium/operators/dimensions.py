@@ -8,7 +8,7 @@ Spark's size-checked broadcast decides how its joins run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -21,24 +21,31 @@ def _snap(src, table: str, start: str, end: str) -> DataFrame:
     return src.snapshot(table, start, end)
 
 
+def named(src, table: str, start: str, end: str, key: str, *values: Column) -> DataFrame:
+    """The names of a table for joins: one row per key and copy day."""
+    return one_per_key(_snap(src, table, start, end).select(F.col("id").alias(key), *values, "dt"), key)
+
+
+def one_per_key(names: DataFrame, key: str) -> DataFrame:
+    """Where a copy repeats a key, the row with the greatest values stands for all, so that a join adds no rows."""
+    return last_per_key(names, [key, "dt"], [])
+
+
 def dictionary(src, parent_code: str, start: str, end: str) -> DataFrame:
     """Codes under one parent of the dictionary, per copy day: dic_code, dic_name, dt."""
     dic = _snap(src, "base_dic", start, end).where(F.col("parent_code") == parent_code)
-    return F.broadcast(dic.select("dic_code", "dic_name", "dt"))
+    return F.broadcast(one_per_key(dic.select("dic_code", "dic_name", "dt"), "dic_code"))
 
 
 def dim_sku_full(src, start: str, end: str | None = None) -> DataFrame:
     """One row per SKU and copy day with product, category path, brand and attribute sets."""
     end = end or start
     sku = _snap(src, "sku_info", start, end)
-    spu = _snap(src, "spu_info", start, end).select(F.col("id").alias("spu_id"), "spu_name", "dt")
-    c3 = _snap(src, "base_category3", start, end).select(
-        F.col("id").alias("category3_id"), F.col("name").alias("category3_name"), "category2_id", "dt")
-    c2 = _snap(src, "base_category2", start, end).select(
-        F.col("id").alias("category2_id"), F.col("name").alias("category2_name"), "category1_id", "dt")
-    c1 = _snap(src, "base_category1", start, end).select(
-        F.col("id").alias("category1_id"), F.col("name").alias("category1_name"), "dt")
-    tm = _snap(src, "base_trademark", start, end).select(F.col("id").alias("tm_id"), "tm_name", "dt")
+    spu = named(src, "spu_info", start, end, "spu_id", F.col("spu_name"))
+    c3 = named(src, "base_category3", start, end, "category3_id", F.col("name").alias("category3_name"), F.col("category2_id"))
+    c2 = named(src, "base_category2", start, end, "category2_id", F.col("name").alias("category2_name"), F.col("category1_id"))
+    c1 = named(src, "base_category1", start, end, "category1_id", F.col("name").alias("category1_name"))
+    tm = named(src, "base_trademark", start, end, "tm_id", F.col("tm_name"))
     attrs = (_snap(src, "sku_attr_value", start, end)
              .groupBy("sku_id", "dt")
              .agg(F.sort_array(F.collect_set(F.struct("attr_id", "value_id", "attr_name", "value_name")))
@@ -69,7 +76,7 @@ def dim_province_full(src, start: str, end: str | None = None) -> DataFrame:
     """One row per province and copy day with its codes and region name."""
     end = end or start
     prov = _snap(src, "base_province", start, end)
-    region = _snap(src, "base_region", start, end).select(F.col("id").alias("region_id"), "region_name", "dt")
+    region = named(src, "base_region", start, end, "region_id", F.col("region_name"))
     out = prov.join(F.broadcast(region), ["region_id", "dt"], "left")
     return out.select("id", F.col("name").alias("province_name"), "area_code", "iso_code", "iso_3166_2",
                       "region_id", "region_name", "dt")
@@ -98,9 +105,8 @@ def dim_activity_full(src, start: str, end: str | None = None) -> DataFrame:
     """One row per activity rule and copy day with the activity's details and a readable rule."""
     end = end or start
     rule = _snap(src, "activity_rule", start, end)
-    info = _snap(src, "activity_info", start, end).select(
-        F.col("id").alias("activity_id"), "activity_name", "activity_desc", "start_time", "end_time",
-        F.col("create_time").alias("activity_create_time"), "dt")
+    info = named(src, "activity_info", start, end, "activity_id", *map(F.col, ("activity_name", "activity_desc", "start_time", "end_time")),
+                 F.col("create_time").alias("activity_create_time"))
     atype = dictionary(src, C.DIC_ACTIVITY_TYPE, start, end).select(
         F.col("dic_code").alias("activity_type"), F.col("dic_name").alias("activity_type_name"), "dt")
     out = rule.join(info, ["activity_id", "dt"], "left").join(atype, ["activity_type", "dt"], "left")
@@ -163,16 +169,13 @@ USER_VERSION_COLUMNS = ["id", "name", "phone_num", "email", "user_level", "birth
                         "operate_time"]
 
 
-def daily_user_versions(src, end: str, start: str | None = None) -> DataFrame:
-    """Per user and UTC change day in [start, end]: the day's last change, masked.
+def daily_user_versions(src) -> DataFrame:
+    """Per user and UTC change day: the day's last change, masked.
 
     Last means greatest ts, then operate_time, then xid, NULL lowest.
     """
     from ..functions.columns import utc_date_of_seconds
     ch = user_changes(src).where(F.col("id").isNotNull()).withColumn("start_date", utc_date_of_seconds("ts"))
-    ch = ch.where(F.col("start_date") <= F.lit(end).cast("date"))
-    if start is not None:
-        ch = ch.where(F.col("start_date") >= F.lit(start).cast("date"))
     values = ["name", "phone_num", "email", "user_level", "birthday", "gender", "create_time", "operate_time",
               "data_json"]
     last = last_per_key(ch, ["id", "start_date"], ["ts", "operate_time", "xid"], values)
@@ -182,20 +185,21 @@ def daily_user_versions(src, end: str, start: str | None = None) -> DataFrame:
         "operate_time", "start_date")
 
 
-def dim_user_zip_rebuild(src, day: str) -> DataFrame:
-    """All user versions as of ``day``, computed from the whole change history.
+def user_history(versions: DataFrame) -> DataFrame:
+    """Versions with the day on which each ends, from one version per user and change day.
 
-    Each user has one row per change day, so the window below holds at most one
-    row per day for any user, however many changes the user has.
+    The window below holds at most one row per day for any user, however many changes the user has.
     """
-    from pyspark.sql import Window
-    versions = daily_user_versions(src, day)
-    w = Window.partitionBy("id").orderBy("start_date")
-    nxt = F.lead("start_date").over(w)
+    nxt = F.lead("start_date").over(Window.partitionBy("id").orderBy("start_date"))
     return versions.select(*USER_VERSION_COLUMNS, "start_date",
                            F.coalesce(F.date_sub(nxt, 1), F.lit(C.OPEN_END).cast("date")).alias("end_date"))
 
 
+def dim_user_zip_rebuild(src, day: str) -> DataFrame:
+    """All user versions as of ``day``, computed from the whole change history."""
+    return user_history(daily_user_versions(src).where(F.col("start_date") <= F.lit(day).cast("date")))
+
+
 def dim_user_zip_advance(open_rows: DataFrame, todays: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     """Advances the open versions of ``day - 1`` by the versions opened on ``day``.
 

@@ -122,85 +122,78 @@ TRADE_FLOW_COLUMNS = ["order_id", "user_id", "province_id", "order_date_id", "or
                       "order_activity_amount", "order_coupon_amount", "order_total_amount", "payment_amount"]
 
 
-def new_orders(src, start: str | None, end: str) -> DataFrame:
-    """Orders placed in [start, end] with their amounts, milestones not yet set."""
-    h = _order_headers(src).withColumn("order_date_id", date_part("create_time"))
-    h = h.where(F.col("order_date_id") <= F.lit(end).cast("date"))
-    if start is not None:
-        h = h.where(F.col("order_date_id") >= F.lit(start).cast("date"))
-    return h.select(
-        "order_id", "user_id", "province_id", "order_date_id", F.col("create_time").alias("order_time"),
+def orders_placed(src) -> DataFrame:
+    """Every order with its amounts, dated by when it was placed."""
+    return _order_headers(src).select(
+        "order_id", "user_id", "province_id", date_part("create_time").alias("order_date_id"), F.col("create_time").alias("order_time"),
         money_or_zero("original_total_amount").alias("order_original_amount"),
         money_or_zero("activity_reduce_amount").alias("order_activity_amount"),
         money_or_zero("coupon_reduce_amount").alias("order_coupon_amount"),
         money("total_amount").alias("order_total_amount"))
 
 
-def first_payment_per_order(src, start: str | None, end: str) -> DataFrame:
-    """The earliest successful payment per order with callback date in [start, end]."""
-    p = successful_payments(src).withColumn("payment_date_id", date_part("callback_time"))
-    p = p.where(F.col("payment_date_id") <= F.lit(end).cast("date"))
-    if start is not None:
-        p = p.where(F.col("payment_date_id") >= F.lit(start).cast("date"))
-    p = p.select("order_id", "payment_date_id", F.col("callback_time").alias("payment_time"),
-                 money("total_amount").alias("payment_amount"), "ts")
-    return first_per_key(p, ["order_id"], ["payment_time", "ts"],
-                         ["payment_date_id", "payment_time", "payment_amount"])
+def orders_paid(src) -> DataFrame:
+    """Every successful payment, dated by its callback."""
+    return successful_payments(src).select(
+        "payment_id", "order_id", date_part("callback_time").alias("payment_date_id"), F.col("callback_time").alias("payment_time"),
+        money("total_amount").alias("payment_amount"), "ts")
 
 
-def first_finish_per_order(src, start: str | None, end: str) -> DataFrame:
-    """The earliest 'finished' status entry per order dated in [start, end]."""
-    f = (_ops(src, "order_status_log", "insert")
-         .where(F.col("data.order_status") == C.ORDER_FINISHED)
-         .select(_text("order_id"), _text("create_time", "finish_time"), "ts")
-         .withColumn("finish_date_id", date_part("finish_time")))
-    f = f.where(F.col("finish_date_id") <= F.lit(end).cast("date"))
-    if start is not None:
-        f = f.where(F.col("finish_date_id") >= F.lit(start).cast("date"))
-    return first_per_key(f, ["order_id"], ["finish_time", "ts"], ["finish_date_id", "finish_time"])
+def orders_finished(src) -> DataFrame:
+    """Per order and day, the earliest 'finished' entry of its status log."""
+    entries = (_ops(src, "order_status_log", "insert").where(F.col("data.order_status") == C.ORDER_FINISHED)
+               .select(_text("order_id"), _text("create_time", "finish_time"), "ts"))
+    return first_per_key(entries.withColumn("finish_date_id", date_part("finish_time")), ["order_id", "finish_date_id"], ["finish_time", "ts"],
+                         ["finish_time", "ts"])
 
 
 def _file_under(df: DataFrame) -> DataFrame:
     return df.withColumn("dt", F.coalesce(F.col("finish_date_id"), F.lit(C.OPEN_END).cast("date")))
 
 
+def _first_payments(paid: DataFrame) -> DataFrame:
+    return first_per_key(paid, ["order_id"], ["payment_time", "ts"], ["payment_date_id", "payment_time", "payment_amount"])
+
+
+def _first_finishes(finished: DataFrame) -> DataFrame:
+    return first_per_key(finished, ["order_id"], ["finish_time", "ts"], ["finish_date_id", "finish_time"])
+
+
+def trade_flow(placed: DataFrame, paid: DataFrame, finished: DataFrame) -> DataFrame:
+    """Every order placed with the earliest payment and finish among those given."""
+    out = placed.join(_first_payments(paid), "order_id", "left").join(_first_finishes(finished), "order_id", "left")
+    return _file_under(out.select(*TRADE_FLOW_COLUMNS))
+
+
 def trade_flow_rebuild(src, day: str) -> DataFrame:
     """Every order placed on or before ``day`` with its milestones as of ``day``."""
-    orders = new_orders(src, None, day)
-    pays = first_payment_per_order(src, None, day)
-    fins = first_finish_per_order(src, None, day)
-    out = orders.join(pays, "order_id", "left").join(fins, "order_id", "left")
-    return _file_under(out.select(*TRADE_FLOW_COLUMNS))
+    upto = lambda rows, column: rows.where(F.col(column) <= F.lit(day).cast("date"))
+    return trade_flow(upto(orders_placed(src), "order_date_id"), upto(orders_paid(src), "payment_date_id"),
+                      upto(orders_finished(src), "finish_date_id"))
 
 
-def trade_flow_advance(src, open_rows: DataFrame, day: str) -> DataFrame:
-    """Advances the unfinished orders of ``day - 1`` by one day of orders, payments and finishes.
+def trade_flow_advance(open_rows: DataFrame, placed: DataFrame, paid: DataFrame, finished: DataFrame) -> DataFrame:
+    """Advances the unfinished orders of a day by the next day's orders, payments and finishes.
 
-    A milestone already set wins. Returns all rows touched on ``day``: rows with
-    ``dt = day`` are finished; rows with ``dt = OPEN_END`` form the new open set.
+    A milestone already set wins. Returns all these orders; rows with ``dt = OPEN_END`` form the new open set, the others
+    are finished.
     """
-    cur = open_rows.select(*TRADE_FLOW_COLUMNS).unionByName(
-        new_orders(src, day, day).select(
-            "order_id", "user_id", "province_id", "order_date_id", "order_time",
-            F.lit(None).cast("date").alias("payment_date_id"), F.lit(None).cast("string").alias("payment_time"),
-            F.lit(None).cast("date").alias("finish_date_id"), F.lit(None).cast("string").alias("finish_time"),
-            "order_original_amount", "order_activity_amount", "order_coupon_amount", "order_total_amount",
-            F.lit(None).cast(MONEY).alias("payment_amount")))
-    pays = first_payment_per_order(src, day, day).select(
+    cur = open_rows.select(*TRADE_FLOW_COLUMNS).unionByName(placed, allowMissingColumns=True)
+    pays = _first_payments(paid).select(
         "order_id", F.col("payment_date_id").alias("p_date"), F.col("payment_time").alias("p_time"),
         F.col("payment_amount").alias("p_amount"))
-    fins = first_finish_per_order(src, day, day).select(
+    fins = _first_finishes(finished).select(
         "order_id", F.col("finish_date_id").alias("f_date"), F.col("finish_time").alias("f_time"))
     j = cur.join(pays, "order_id", "left").join(fins, "order_id", "left")
-    paid = F.col("payment_time").isNotNull()
+    paid_before = F.col("payment_time").isNotNull()
     out = j.select(
         "order_id", "user_id", "province_id", "order_date_id", "order_time",
-        F.when(paid, F.col("payment_date_id")).otherwise(F.col("p_date")).alias("payment_date_id"),
-        F.when(paid, F.col("payment_time")).otherwise(F.col("p_time")).alias("payment_time"),
+        F.when(paid_before, F.col("payment_date_id")).otherwise(F.col("p_date")).alias("payment_date_id"),
+        F.when(paid_before, F.col("payment_time")).otherwise(F.col("p_time")).alias("payment_time"),
         F.coalesce("finish_date_id", "f_date").alias("finish_date_id"),
         F.coalesce("finish_time", "f_time").alias("finish_time"),
         "order_original_amount", "order_activity_amount", "order_coupon_amount", "order_total_amount",
-        F.when(paid, F.col("payment_amount")).otherwise(F.col("p_amount")).alias("payment_amount"))
+        F.when(paid_before, F.col("payment_amount")).otherwise(F.col("p_amount")).alias("payment_amount"))
     return _file_under(out)
 
 

@@ -14,6 +14,7 @@ from .. import config as C
 from ..functions.columns import epoch_seconds_of_text, lit_date
 from ..sources.schemas import MONEY
 from .sequence import number_within_groups
+from .dimensions import one_per_key
 from .summaries import CATEGORY_PATH, PROVINCE_NAMES
 
 
@@ -200,8 +201,8 @@ def _top_with_ties(df: DataFrame, group: list[str], measure: str) -> DataFrame:
 def sku_cart_num_top3_by_cate(cart_rows: DataFrame, dim_sku: DataFrame, day: str) -> DataFrame:
     """Per category path, the SKUs with the most units in carts, top three by rank with ties kept."""
     per_sku = cart_rows.groupBy("sku_id").agg(F.sum("sku_num").cast("bigint").alias("cart_num"))
-    names = dim_sku.where(F.col("dt") == lit_date(day)).select(F.col("id").alias("sku_id"), "sku_name",
-                                                               *CATEGORY_PATH)
+    names = one_per_key(dim_sku.where(F.col("dt") == lit_date(day)).select(F.col("id").alias("sku_id"), "sku_name", *CATEGORY_PATH, "dt"),
+                        "sku_id")
     ranked = _top_with_ties(per_sku.join(names, "sku_id", "left"), CATEGORY_PATH, "cart_num")
     return ranked.select(lit_date(day).alias("dt"), *CATEGORY_PATH, "sku_id", "sku_name", "cart_num", "rk")
 

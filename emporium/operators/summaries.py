@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions.columns import lit_date, money_sum
 from ..sources.schemas import MONEY
+from .dimensions import one_per_key
 
 SKU_NAMES = ["sku_name", "category1_id", "category1_name", "category2_id", "category2_name", "category3_id",
              "category3_name", "tm_id", "tm_name"]
@@ -40,7 +41,7 @@ def user_sku_order_1d(lines: DataFrame, dim_sku: DataFrame, start: str, end: str
     agg = (_in_days(lines, start, end).groupBy("dt", "user_id", "sku_id")
            .agg(F.count(F.lit(1)).alias("order_count_1d"), F.sum("sku_num").alias("order_num_1d"),
                 *_amount_sums("_1d")))
-    names = dim_sku.select(F.col("id").alias("sku_id"), *SKU_NAMES, "dt")
+    names = one_per_key(dim_sku.select(F.col("id").alias("sku_id"), *SKU_NAMES, "dt"), "sku_id")
     out = agg.join(names, ["sku_id", "dt"], "left")
     return out.select("user_id", "sku_id", *SKU_NAMES, "order_count_1d", "order_num_1d",
                       "order_original_amount_1d", "activity_reduce_amount_1d", "coupon_reduce_amount_1d",
@@ -79,7 +80,7 @@ def province_order_1d(lines: DataFrame, dim_province: DataFrame, start: str, end
     end = end or start
     agg = (_in_days(lines, start, end).groupBy("province_id", "dt")
            .agg(F.count_distinct("order_id").alias("order_count_1d"), *_amount_sums("_1d")))
-    names = dim_province.select(F.col("id").alias("province_id"), *PROVINCE_NAMES, "dt")
+    names = one_per_key(dim_province.select(F.col("id").alias("province_id"), *PROVINCE_NAMES, "dt"), "province_id")
     out = agg.join(F.broadcast(names), ["province_id", "dt"], "left")
     return out.select("province_id", *PROVINCE_NAMES, "order_count_1d", "order_original_amount_1d",
                       "activity_reduce_amount_1d", "coupon_reduce_amount_1d", "order_total_amount_1d", "dt")
@@ -90,8 +91,8 @@ def user_coupon_used_1d(uses: DataFrame, dim_coupon: DataFrame, start: str, end:
     end = end or start
     agg = (_in_days(uses, start, end).groupBy("user_id", "coupon_id", "dt")
            .agg(F.count(F.lit(1)).alias("used_count_1d")))
-    names = dim_coupon.select(F.col("id").alias("coupon_id"), "coupon_name", "coupon_type_code", "coupon_type_name",
-                              "benefit_rule", "dt")
+    names = one_per_key(dim_coupon.select(F.col("id").alias("coupon_id"), "coupon_name", "coupon_type_code", "coupon_type_name",
+                                          "benefit_rule", "dt"), "coupon_id")
     out = agg.join(names, ["coupon_id", "dt"], "left")
     return out.select("user_id", "coupon_id", "coupon_name", "coupon_type_code", "coupon_type_name", "benefit_rule",
                       "used_count_1d", "dt")
@@ -101,7 +102,7 @@ def sku_favor_add_1d(favors: DataFrame, dim_sku: DataFrame, start: str, end: str
     """Per day and SKU: favourite additions, with the day's SKU names."""
     end = end or start
     agg = (_in_days(favors, start, end).groupBy("sku_id", "dt").agg(F.count(F.lit(1)).alias("favor_add_count_1d")))
-    names = dim_sku.select(F.col("id").alias("sku_id"), *SKU_NAMES, "dt")
+    names = one_per_key(dim_sku.select(F.col("id").alias("sku_id"), *SKU_NAMES, "dt"), "sku_id")
     out = agg.join(names, ["sku_id", "dt"], "left")
     return out.select("sku_id", *SKU_NAMES, "favor_add_count_1d", "dt")
 
@@ -176,7 +177,7 @@ def province_order_nd(daily: DataFrame, day: str) -> DataFrame:
 
 ORDER_TD_COLUMNS = ["user_id", "order_date_first", "order_date_last", "order_count_td", "order_num_td",
                     "original_amount_td", "activity_reduce_amount_td", "coupon_reduce_amount_td", "total_amount_td"]
-_TD_SUMS = [("order_count_1d", "order_count_td", "bigint"), ("order_num_1d", "order_num_td", "bigint"),
+ORDER_TD_SUMS = [("order_count_1d", "order_count_td", "bigint"), ("order_num_1d", "order_num_td", "bigint"),
             ("order_original_amount_1d", "original_amount_td", MONEY),
             ("activity_reduce_amount_1d", "activity_reduce_amount_td", MONEY),
             ("coupon_reduce_amount_1d", "coupon_reduce_amount_td", MONEY),
@@ -188,13 +189,13 @@ def user_order_td_rebuild(user_order_daily: DataFrame, day: str) -> DataFrame:
     rows = user_order_daily.where((F.col("dt") <= lit_date(day)) & F.col("user_id").isNotNull())
     return rows.groupBy("user_id").agg(
         F.min("dt").alias("order_date_first"), F.max("dt").alias("order_date_last"),
-        *[F.coalesce(F.sum(s), F.lit(0)).cast(t).alias(n) for s, n, t in _TD_SUMS]).select(*ORDER_TD_COLUMNS)
+        *[F.coalesce(F.sum(s), F.lit(0)).cast(t).alias(n) for s, n, t in ORDER_TD_SUMS]).select(*ORDER_TD_COLUMNS)
 
 
 def user_order_td_advance(previous: DataFrame, today: DataFrame, day: str) -> DataFrame:
     """Previous totals plus one day of one-day rows (a full outer join on the user)."""
     t = today.where(F.col("user_id").isNotNull()).select(
-        "user_id", *[F.col(s).alias(f"t_{n}") for s, n, _ in _TD_SUMS])
+        "user_id", *[F.col(s).alias(f"t_{n}") for s, n, _ in ORDER_TD_SUMS])
     j = previous.join(t, "user_id", "full")
     active = F.col("t_order_count_td").isNotNull()
     return j.select(
@@ -202,7 +203,7 @@ def user_order_td_advance(previous: DataFrame, today: DataFrame, day: str) -> Da
         F.coalesce("order_date_first", F.when(active, lit_date(day))).alias("order_date_first"),
         F.when(active, lit_date(day)).otherwise(F.col("order_date_last")).alias("order_date_last"),
         *[(F.coalesce(F.col(n), F.lit(0)) + F.coalesce(F.col(f"t_{n}"), F.lit(0))).cast(t).alias(n)
-          for _, n, t in _TD_SUMS])
+          for _, n, t in ORDER_TD_SUMS])
 
 
 LOGIN_TD_COLUMNS = ["user_id", "login_date_last", "login_date_first", "login_count_td"]

@@ -114,8 +114,8 @@ def ads_activity_stats(spark: SparkSession, root: str, day: str = C.DEFAULT_DAY)
         money_sum("split_original_amount").alias("original_amount"),
         money_sum("split_activity_amount").alias("activity_reduce_amount"),
         money_sum("split_total_amount").alias("total_amount"))
-    names = D.dim_activity_full(src, day).select("activity_rule_id", "activity_id", "activity_name", "activity_type_name",
-                                                 "benefit_rule")
+    names = D.one_per_key(D.dim_activity_full(src, day).select("activity_rule_id", "activity_id", "activity_name", "activity_type_name",
+                                                               "benefit_rule", "dt"), "activity_rule_id").drop("dt")
     return stats.join(names, "activity_rule_id", "left").select(
         lit_date(day).alias("dt"), "recent_days", "activity_rule_id", "activity_id", "activity_name", "activity_type_name",
         "benefit_rule", "order_count", "order_user_count", "original_amount", "activity_reduce_amount", "total_amount")
@@ -141,7 +141,8 @@ def ads_promotion_pos_stats(spark: SparkSession, root: str, day: str = C.DEFAULT
     stats = _recent(daily, day).groupBy("recent_days", "pos_id").agg(
         F.sum("shown").alias("display_count"), F.count_distinct(F.when(F.col("shown") > 0, F.col("mid"))).alias("display_user_count"),
         F.sum("visited").alias("visit_count"), F.count_distinct(F.when(F.col("visited") > 0, F.col("mid"))).alias("visit_user_count"))
-    names = D.dim_promotion_pos_full(src, day).select(F.col("id").alias("pos_id"), "pos_location", "pos_type", "promotion_type")
+    names = D.one_per_key(D.dim_promotion_pos_full(src, day).select(F.col("id").alias("pos_id"), "pos_location", "pos_type", "promotion_type", "dt"),
+                          "pos_id").drop("dt")
     return stats.join(names, "pos_id", "left").select(
         lit_date(day).alias("dt"), "recent_days", "pos_id", "pos_location", "pos_type", "promotion_type", "display_count",
         "display_user_count", "visit_count", "visit_user_count")

@@ -1,11 +1,12 @@
 """The daily warehouse run: ingest, dimensions, facts, summaries, reports, publishing.
 
 Every step reads stored tables and replaces its own partitions, so a step can
-be rerun, and a stopped run restarted, with the same result. Daily steps read
-a bounded window of raw landing days ([D - lateness, D + lateness]) instead of
-all history; rows that land after their event day are merged into that day's
-partition by business key. State carried from day to day (user versions, the
-open order set, to-date totals) is read from ``D - 1`` and written to ``D``.
+be rerun, and a stopped run restarted, with the same result. What lands on a
+day is filed under the days on which it happened, by business key
+(``plans.events``). State carried from day to day (user versions, the open
+order set, to-date totals) is read from ``D - 1`` and written to ``D``. When
+rows land late, summaries of the days that changed are computed anew, and state
+and reports from the earliest of them on; earlier days stay as they are.
 
 The ``(spark, root, ...)`` functions at the bottom are the job entry points;
 they make sure the raw layer is loaded and the state of the previous day
@@ -16,6 +17,7 @@ per-table row counts.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,30 +28,17 @@ from ..functions.columns import lit_date
 from ..operators import dimensions as D
 from ..operators import facts as FT
 from ..operators import reports as R
+from ..operators import snapshots as N
 from ..operators import summaries as S
 from ..parallel import together
 from ..sources import ingest
 from ..sources.landing import LandingSources
 from . import report_files
+from .events import LINES, TABLES, EventTables
 from .store import Warehouse, WarehouseSources, default_location
 
 log = logging.getLogger(__name__)
 
-TRANSACTION_FACTS = {
-    # fact table: (key columns for merging late rows)
-    "dwd_trade_cart_add_inc": ["id"],
-    "dwd_trade_order_detail_inc": ["id"],
-    "dwd_tool_coupon_used_inc": ["id"],
-    "dwd_interaction_favor_add_inc": ["id"],
-    "dwd_user_register_inc": ["user_id"],
-    "dwd_traffic_page_view_inc": None,
-    "dwd_user_login_inc": ["session_id"],
-}
-
-SUMMARIES_1D = ["dws_trade_user_sku_order_1d", "dws_trade_user_order_1d", "dws_trade_user_cart_add_1d",
-                "dws_trade_user_payment_1d", "dws_trade_province_order_1d", "dws_tool_user_coupon_coupon_used_1d",
-                "dws_interaction_sku_favor_add_1d", "dws_traffic_session_page_view_1d",
-                "dws_traffic_page_visitor_page_view_1d"]
 TOTALS = ["dws_trade_user_order_td", "dws_user_user_login_td"]
 
 
@@ -58,47 +47,65 @@ class MissingState(RuntimeError):
 
 
 class DailyRun:
-    """One warehouse fed by one landing folder."""
+    """One warehouse fed by one landing folder.
+
+    With ``until``, it knows only what landed up to that day. ``raw_location`` names a warehouse whose raw layer it shares.
+    """
 
     def __init__(self, spark: SparkSession, root: str, location: str | None = None,
-                 first_day: str = C.FIRST_DAY, lateness: int | None = None):
+                 first_day: str = C.FIRST_DAY, until: str | None = None, raw_location: str | None = None):
         self.spark = spark
         self.root = root
         self.wh = Warehouse(spark, location or default_location(spark, root))
+        self.raw_wh = Warehouse(spark, raw_location) if raw_location else self.wh
         self.landing = LandingSources(spark, root)
-        self.raw = WarehouseSources(self.wh)
         self.first_day = first_day
-        self._lateness = lateness
+        self.know(until)
 
-    @property
-    def lateness(self) -> int:
-        """Days between an event and its landing: the longest delay there is, unless set."""
-        if self._lateness is None:
-            feed = self.landing.feed().select("dt", F.to_date(F.timestamp_seconds("ts")).alias("event"))
-            clicks = self.landing.log().select("dt", F.to_date(F.timestamp_millis("ts")).alias("event"))
-            late = feed.unionByName(clicks).agg(F.max(F.datediff("dt", "event"))).first()[0]
-            self._lateness = max(1, (late or 0) + 1)  # one more, as the session's time zone may shift the event's date
-        return self._lateness
-
-    def window(self, day: str) -> WarehouseSources:
-        return self.raw.within(C.shift(day, -self.lateness), C.shift(day, self.lateness))
+    def know(self, until: str | None) -> None:
+        """From now on, use what landed up to ``until``."""
+        self.until = until
+        self.raw = WarehouseSources(self.raw_wh).within("0001-01-01", until or C.OPEN_END)
+        self.events = EventTables(self.wh, self.raw)
 
     def _count_day(self, layer: str, table: str, day: str) -> int:
         return self.wh.read_day(layer, table, day).count()
 
+    def _mark(self, wh: Warehouse, what: str, days: list[str]) -> None:
+        marks = self.spark.createDataFrame([(d,) for d in days], "dt string").withColumn("x", F.lit(1))
+        wh.write_by_date(marks, "meta", what)
+
     # Raw layer ---------------------------------------------------------------------------------
     def ingest(self, days: list[str] | None = None) -> dict[str, DataFrame]:
-        snaps = ingest.load_snapshots(self.wh, self.landing, days)
-        feed = ingest.load_change_feed(self.wh, self.landing, days)
-        logs = ingest.load_click_log(self.wh, self.landing, days)
-        self.raw.forget()
-        marker = self.wh.path("ods", "_all_loaded")
+        """Loads landing days, all unless given, into the raw layer."""
+        wh, landing = self.raw_wh, self.landing
+        snaps = ingest.load_snapshots(wh, landing, days)
+        feed = ingest.load_change_feed(wh, landing, days)
+        logs = ingest.load_click_log(wh, landing, days)
+        self.know(self.until)
         if days is None:
-            self.spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(marker)
+            found = landing.feed().select("dt").union(landing.log().select("dt")).union(landing.shop_lines().select("dt"))
+            self._mark(wh, "loaded", [r.dt.isoformat() for r in found.distinct().collect()])
+            self.spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(wh.path("ods", "_all_loaded"))
+        else:
+            self._mark(wh, "loaded", days)
         return {"snapshots": snaps, "feed": feed, "log": logs}
 
+    def add_landed(self, again: list[str] | None = None) -> dict[str, list[str]]:
+        """Files what has landed since the last time, and on days to be added again, under the days on which it happened.
+
+        Returns the days that changed, by table.
+        """
+        added = set(self.wh.days("meta", "added")) - set(again or [])
+        new = [d for d in self.raw_wh.days("meta", "loaded") if d not in added and d <= (self.until or C.OPEN_END)]
+        if not new:
+            return {}
+        changed = self.events.add(new, max(added, default=None))
+        self._mark(self.wh, "added", new)
+        return changed
+
     def ensure_raw(self) -> None:
-        if not self.wh.exists(self.wh.path("ods", "_all_loaded") + "/_SUCCESS"):
+        if not self.raw_wh.exists(self.raw_wh.path("ods", "_all_loaded") + "/_SUCCESS"):
             self.ingest(None)
 
     # Dimensions --------------------------------------------------------------------------------
@@ -120,7 +127,7 @@ class DailyRun:
             open_prev = self.wh.read_day("dim", "dim_user_zip_open", prev).drop("dt")
         else:
             raise MissingState(f"open user versions of {prev} are missing")
-        todays = D.daily_user_versions(self.window(day), day, day)
+        todays = self.events.day("user_versions", day)
         if open_prev is None:
             opened = todays.withColumn("end_date", lit_date(C.OPEN_END))
             closed = opened.limit(0)
@@ -131,81 +138,43 @@ class DailyRun:
         self.wh.write_day(closed, "dim", "dim_user_zip", prev)
 
     def _rebuild_user_zip(self, day: str) -> None:
-        allv = self.wh.stage(D.dim_user_zip_rebuild(self.raw, day), f"user_zip_rebuild_{day}")
+        allv = self.wh.stage(D.user_history(self.events.until("user_versions", day)), f"user_zip_rebuild_{day}")
         self.wh.write_day(allv.where(F.col("end_date") == lit_date(C.OPEN_END)), "dim", "dim_user_zip_open", day)
         closed = allv.where(F.col("end_date") != lit_date(C.OPEN_END)).withColumn("dt", F.col("end_date"))
         self.wh.write_by_date(closed, "dim", "dim_user_zip")
 
     # Facts -------------------------------------------------------------------------------------
-    def _merge_late(self, table: str, rows: DataFrame, keys: list[str] | None, day: str) -> None:
-        """Merges rows of days before ``day`` into their partitions by key, never dropping stored rows."""
-        late = rows.where(F.col("date_id") < lit_date(day)).withColumn("dt", F.col("date_id"))
-        path = self.wh.path("dwd", table)
-        if not self.wh.exists(path):
-            self.wh.write_by_date(late, "dwd", table)
-            return
-        stored = self.wh.read("dwd", table)
-        touched = late.select("dt").distinct()
-        stored = stored.join(touched, "dt", "left_semi")
-        if keys:
-            merged = stored.join(late.select(*keys, "dt"), [*keys, "dt"], "left_anti").unionByName(late)
-        else:
-            merged = stored.unionByName(late).distinct()
-        self.wh.write_by_date(self.wh.stage(merged, f"merge_{table}_{day}"), "dwd", table)
-
-    def _write_fact(self, table: str, rows: DataFrame, day: str) -> None:
-        rows = self.wh.stage(rows, f"{table}_{day}")
-        self.wh.write_day(rows.where(F.col("date_id") == lit_date(day)), "dwd", table, day)
-        self._merge_late(table, rows.where(F.col("date_id") >= lit_date(C.shift(day, -self.lateness))),
-                         TRANSACTION_FACTS.get(table), day)
-
     def facts(self, day: str, rebuild: bool = False) -> list[tuple[str, int]]:
-        w = self.window(day)
-        since = lit_date(C.shift(day, -self.lateness))
-        upto = lit_date(day)
-        near = (F.col("date_id") >= since) & (F.col("date_id") <= upto)
-        self._write_fact("dwd_trade_cart_add_inc", FT.cart_add(w).where(near), day)
-        self._write_fact("dwd_trade_order_detail_inc", FT.order_detail(w).where(near), day)
-        # Payments join order lines of any day: stored ones, or those of the raw layer where history may be missing.
-        lines = (FT.order_detail(self.raw) if rebuild
-                 else self.wh.read("dwd", "dwd_trade_order_detail_inc").drop("dt"))
-        pays = FT.pay_detail(w, lines).where(F.col("date_id") == upto)
-        self.wh.write_day(pays, "dwd", "dwd_trade_pay_detail_suc_inc", day)
-        self._write_fact("dwd_tool_coupon_used_inc", FT.coupon_used(w).where(near), day)
-        self._write_fact("dwd_interaction_favor_add_inc", FT.favor_add(w).where(near), day)
-        self._write_fact("dwd_user_register_inc", FT.user_register(w, w.log()).where(near), day)
-        views = FT.page_view(w.log())
-        self._write_fact("dwd_traffic_page_view_inc", views.where(near), day)
-        # A session's first signed view may lie on the previous day, so look one day back.
-        logins = FT.user_login(views.where(F.col("date_id").between(F.date_sub(since, 1), upto)))
-        self._write_fact("dwd_user_login_inc", logins.where(near), day)
+        """The ten facts of ``day``; whatever has landed is filed first, late rows under their own days."""
+        self.add_landed()
         self.trade_flow(day, rebuild)
         self.wh.write_day(FT.cart_full(self.raw, day), "dwd", "dwd_trade_cart_full", day)
-        counts = [(t, self._count_day("dwd", t, day)) for t in
-                  ["dwd_trade_cart_add_inc", "dwd_trade_order_detail_inc", "dwd_trade_pay_detail_suc_inc",
-                   "dwd_tool_coupon_used_inc", "dwd_interaction_favor_add_inc", "dwd_user_register_inc",
-                   "dwd_traffic_page_view_inc", "dwd_user_login_inc", "dwd_trade_trade_flow_acc", "dwd_trade_cart_full"]]
-        return counts
+        counts = [(name, self.events.day(name, day).count()) for name, table in TABLES.items() if table.layer == "dwd"]
+        return counts + [(t, self._count_day("dwd", t, day)) for t in ("dwd_trade_trade_flow_acc", "dwd_trade_cart_full")]
 
     def trade_flow(self, day: str, rebuild: bool = False) -> None:
         """Advances the open order set; finished orders go under their finish date."""
         prev = C.shift(day, -1)
         if day == self.first_day:
-            open_prev = FT.trade_flow_rebuild(self.raw, day).limit(0).drop("dt")
+            open_prev = self._flow_as_of(day).limit(0).drop("dt")
         elif self.wh.has_partition("dwd", "dwd_trade_trade_flow_acc_open", prev):
             open_prev = self.wh.read_day("dwd", "dwd_trade_trade_flow_acc_open", prev).drop("dt")
         elif rebuild:
-            allrows = self.wh.stage(FT.trade_flow_rebuild(self.raw, prev), f"flow_rebuild_{prev}")
+            allrows = self.wh.stage(self._flow_as_of(prev), f"flow_rebuild_{prev}")
             self.wh.write_day(allrows.where(F.col("dt") == lit_date(C.OPEN_END)), "dwd",
                               "dwd_trade_trade_flow_acc_open", prev)
             self.wh.write_by_date(allrows.where(F.col("dt") != lit_date(C.OPEN_END)), "dwd", "dwd_trade_trade_flow_acc")
             open_prev = self.wh.read_day("dwd", "dwd_trade_trade_flow_acc_open", prev).drop("dt")
         else:
             raise MissingState(f"open orders of {prev} are missing")
-        rows = self.wh.stage(FT.trade_flow_advance(self.window(day), open_prev, day), f"flow_{day}")
+        today = (self.events.day(name, day) for name in ("orders_placed", "orders_paid", "orders_finished"))
+        rows = self.wh.stage(FT.trade_flow_advance(open_prev, *today), f"flow_{day}")
         self.wh.write_day(rows.where(F.col("dt") == lit_date(C.OPEN_END)), "dwd", "dwd_trade_trade_flow_acc_open", day)
         self.wh.write_day(rows.where(F.col("dt") == lit_date(day)), "dwd", "dwd_trade_trade_flow_acc", day)
 
+    def _flow_as_of(self, day: str) -> DataFrame:
+        return FT.trade_flow(*(self.events.until(name, day) for name in ("orders_placed", "orders_paid", "orders_finished")))
+
     def trade_flow_as_of(self, day: str) -> DataFrame:
         """Closed orders up to ``day`` plus the open set stored for ``day``."""
         closed = self.wh.read("dwd", "dwd_trade_trade_flow_acc").where(F.col("dt") <= lit_date(day))
@@ -213,24 +182,21 @@ class DailyRun:
                                   .withColumn("dt", lit_date(C.OPEN_END)))
 
     # Summaries ---------------------------------------------------------------------------------
-    def _fact_day(self, table: str, day: str) -> DataFrame:
-        return self.wh.read_day("dwd", table, day).withColumn("date_id", lit_date(day)).drop("dt")
-
     def summaries_1d(self, day: str) -> list[tuple[str, int]]:
         sku = self.wh.read_day("dim", "dim_sku_full", day)
-        lines = self._fact_day("dwd_trade_order_detail_inc", day)
-        views = self._fact_day("dwd_traffic_page_view_inc", day)
+        lines = self.events.day("dwd_trade_order_detail_inc", day)
+        views = self.events.day("dwd_traffic_page_view_inc", day)
         built = {
             "dws_trade_user_sku_order_1d": S.user_sku_order_1d(lines, sku, day),
             "dws_trade_user_order_1d": S.user_order_1d(lines, day),
-            "dws_trade_user_cart_add_1d": S.user_cart_add_1d(self._fact_day("dwd_trade_cart_add_inc", day), day),
-            "dws_trade_user_payment_1d": S.user_payment_1d(self._fact_day("dwd_trade_pay_detail_suc_inc", day), day),
+            "dws_trade_user_cart_add_1d": S.user_cart_add_1d(self.events.day("dwd_trade_cart_add_inc", day), day),
+            "dws_trade_user_payment_1d": S.user_payment_1d(self.events.day("dwd_trade_pay_detail_suc_inc", day), day),
             "dws_trade_province_order_1d": S.province_order_1d(lines, self.wh.read_day("dim", "dim_province_full", day),
                                                                day),
             "dws_tool_user_coupon_coupon_used_1d": S.user_coupon_used_1d(
-                self._fact_day("dwd_tool_coupon_used_inc", day), self.wh.read_day("dim", "dim_coupon_full", day), day),
+                self.events.day("dwd_tool_coupon_used_inc", day), self.wh.read_day("dim", "dim_coupon_full", day), day),
             "dws_interaction_sku_favor_add_1d": S.sku_favor_add_1d(
-                self._fact_day("dwd_interaction_favor_add_inc", day), sku, day),
+                self.events.day("dwd_interaction_favor_add_inc", day), sku, day),
             "dws_traffic_session_page_view_1d": S.session_page_view_1d(views, day),
             "dws_traffic_page_visitor_page_view_1d": S.page_visitor_page_view_1d(views, day),
         }
@@ -265,17 +231,15 @@ class DailyRun:
         if table == "dws_trade_user_order_td":
             today, start, advance = self.wh.read_day("dws", "dws_trade_user_order_1d", day), S.user_order_td_rebuild, S.user_order_td_advance
         else:
-            today, start, advance = self._fact_day("dwd_user_login_inc", day), S.user_login_td_rebuild, S.user_login_td_advance
+            today, start, advance = self.events.day("dwd_user_login_inc", day), S.user_login_td_rebuild, S.user_login_td_advance
         self.wh.write_day(start(today, day) if previous is None else advance(previous, today, day), "dws", table, day)
 
     def _rebuild_td(self, table: str, day: str) -> None:
         """Rebuilds a to-date table from history; one-day partitions are used where stored, facts otherwise."""
         if table == "dws_trade_user_order_td":
-            lines = FT.order_detail(self.raw).where(F.col("date_id") <= lit_date(day))
-            rows = S.user_order_td_rebuild(S.user_order_1d(lines, self.first_day, day), day)
+            rows = S.user_order_td_rebuild(S.user_order_1d(self.events.until(LINES, day), self.first_day, day), day)
         else:
-            views = FT.page_view(self.raw.log())
-            rows = S.user_login_td_rebuild(FT.user_login(views), day)
+            rows = S.user_login_td_rebuild(self.events.until("dwd_user_login_inc", day), day)
         self.wh.write_day(rows, "dws", table, day)
 
     # Reports -----------------------------------------------------------------------------------
@@ -292,7 +256,7 @@ class DailyRun:
         return {
             "ads_traffic_stats_by_channel": R.traffic_stats_by_channel(
                 wh.read_days("dws", "dws_traffic_session_page_view_1d", start, day), day),
-            "ads_page_path": R.page_path(self._fact_day("dwd_traffic_page_view_inc", day), day),
+            "ads_page_path": R.page_path(self.events.day("dwd_traffic_page_view_inc", day), day),
             "ads_user_change": R.user_change(login_td, login_td_prev, day),
             "ads_user_retention": R.user_retention(login_td, day),
             "ads_user_stats": R.user_stats(login_td, day),
@@ -329,15 +293,12 @@ class DailyRun:
 
     # Whole day ---------------------------------------------------------------------------------
     def run_day(self, day: str, rebuild: bool = False) -> list[tuple[str, str, int]]:
-        """Ingest landing day ``day`` and build every layer for it, in dependency order."""
-        rows: list[tuple[str, str, int]] = []
+        """Ingests landing day ``day``, builds every layer for it and corrects the days before that it changes."""
         loaded = self.ingest([day])
-        for r in loaded["snapshots"].collect():
-            rows.append(("ods", f"ods_{r['src_table']}_full", int(r["loaded"])))
-        for r in loaded["feed"].collect():
-            rows.append(("ods", f"ods_{r['src_table']}_inc", int(r["loaded"])))
-        for r in loaded["log"].collect():
-            rows.append(("ods", "ods_log_inc", int(r["loaded"])))
+        rows = [("ods", f"ods_{r['src_table']}_full", int(r["loaded"])) for r in loaded["snapshots"].collect()]
+        rows += [("ods", f"ods_{r['src_table']}_inc", int(r["loaded"])) for r in loaded["feed"].collect()]
+        rows += [("ods", "ods_log_inc", int(r["loaded"])) for r in loaded["log"].collect()]
+        self.correct(self.add_landed(again=[day]), C.shift(day, -1))
         rows += [("dim", t, n) for t, n in self.dimensions(day, rebuild)]
         rows += [("dwd", t, n) for t, n in self.facts(day, rebuild)]
         rows += [("dws", t, n) for t, n in self.summaries_1d(day)]
@@ -350,6 +311,25 @@ class DailyRun:
             raise RuntimeError(f"reports refused for {day}: {failed}")
         return rows
 
+    def correct(self, changed: dict[str, list[str]], last: str) -> list[str]:
+        """Brings what was built of the changed days, and of those after them up to ``last``, up to date.
+
+        Only the one-day summaries of the days that changed are computed anew. State is carried again from the day before
+        the earliest of them, so that no older history is read. Days and tables that were never built stay so. Returns the
+        days whose reports were replaced.
+        """
+        built = [d for d in self.wh.days("meta", "history_built") if d <= last]
+        touched = sorted({d for days in changed.values() for d in days}.intersection(built))
+        if not touched:
+            return []
+        days = [d for d in built if d >= touched[0]]
+        together(partial(self.summaries_1d, d) for d in touched)
+        self.carry_state(days[-1], since=days[0])
+        together(partial(self.summaries_nd, d) for d in days if self.wh.has_partition("dws", "dws_trade_user_sku_order_nd", d))
+        reported = [d for d in days if self.wh.exists(report_files.day_path(self.wh, R_NAMES[0], d))]
+        together(partial(self.write_reports, d) for d in reported)
+        return reported
+
     # Making sure earlier steps have run ----------------------------------------------------------
     def build_range(self, start: str, end: str) -> None:
         """Builds the snapshot dimensions, facts and one-day summaries of every day in [start, end].
@@ -357,31 +337,16 @@ class DailyRun:
         One job per table covers the whole range (rows carry their own day), which
         is how history is filled in when daily partitions are missing.
         """
-        src = self.raw
-        inside = F.col("date_id").between(lit_date(start), lit_date(end))
-        together(partial(self.wh.write_by_date, build(src, start, end), "dim", name)
+        src, days = self.raw, C.day_range(start, end)
+        together(partial(self.wh.write_range, build(src, start, end), "dim", name, days)
                  for name, build in D.SNAPSHOT_DIMENSIONS.items())
-        lines = self.wh.stage(FT.order_detail(src), f"range_lines_{start}_{end}")
-        facts = {
-            "dwd_trade_cart_add_inc": FT.cart_add(src),
-            "dwd_trade_order_detail_inc": lines,
-            "dwd_trade_pay_detail_suc_inc": FT.pay_detail(src, lines),
-            "dwd_tool_coupon_used_inc": FT.coupon_used(src),
-            "dwd_interaction_favor_add_inc": FT.favor_add(src),
-            "dwd_user_register_inc": FT.user_register(src, src.log()),
-            "dwd_traffic_page_view_inc": FT.page_view(src.log()),
-        }
-        facts["dwd_user_login_inc"] = FT.user_login(facts["dwd_traffic_page_view_inc"])
-        together(partial(self.wh.write_by_date, df.where(inside).withColumn("dt", F.col("date_id")), "dwd", name)
-                 for name, df in facts.items())
+        self.add_landed()
         carts = src.snapshot("cart_info", start, end).where(F.col("is_ordered") == "0").select(
             "id", "user_id", "sku_id", "sku_name", "sku_num", "dt")
-        self.wh.write_by_date(carts, "dwd", "dwd_trade_cart_full")
-        together(partial(self.wh.write_day, carts.limit(0), "dwd", "dwd_trade_cart_full", d)
-                 for d in C.day_range(start, end) if not self.wh.has_partition("dwd", "dwd_trade_cart_full", d))
+        self.wh.write_range(carts, "dwd", "dwd_trade_cart_full", days)
 
         def fact(name):
-            return self.wh.read_days("dwd", name, start, end).withColumn("date_id", F.col("dt")).drop("dt")
+            return self.wh.read_days("dwd", name, start, end).drop("dt")
 
         sku = self.wh.read_days("dim", "dim_sku_full", start, end)
         rlines, views = fact("dwd_trade_order_detail_inc"), fact("dwd_traffic_page_view_inc")
@@ -399,38 +364,59 @@ class DailyRun:
             "dws_traffic_session_page_view_1d": S.session_page_view_1d(views, start, end),
             "dws_traffic_page_visitor_page_view_1d": S.page_visitor_page_view_1d(views, start, end),
         }
-        together(partial(self.wh.write_by_date, df, "dws", name) for name, df in built.items())
-        days = C.day_range(start, end)
-        self._fill_days([("dwd", t) for t in facts] + [("dws", t) for t in built], days)
-        built_days = self.spark.createDataFrame([(d,) for d in days], "dt string").withColumn("x", F.lit(1))
-        self.wh.write_by_date(built_days, "meta", "history_built")
-
-    def _fill_days(self, tables: list[tuple[str, str]], days: list[str]) -> None:
-        """Gives days without rows their (empty) partition, so readers see a complete range."""
-        empty = {(layer, name): self.wh.read(layer, name).limit(0) for layer, name in tables}
-        together(partial(self.wh.write_day, rows, layer, name, d) for (layer, name), rows in empty.items()
-                 for d in days if not self.wh.has_partition(layer, name, d))
+        together(partial(self.wh.write_range, df, "dws", name, days) for name, df in built.items())
+        self._mark(self.wh, "history_built", days)
 
-    def build_totals_input(self, start: str, end: str) -> None:
-        """Builds what the to-date totals are carried from: orders per user and logins of every day in [start, end]."""
-        logins = FT.user_login(FT.page_view(self.raw.log())).where(F.col("date_id").between(lit_date(start), lit_date(end)))
-        orders = S.user_order_1d(FT.order_detail(self.raw), start, end)
-        together([partial(self.wh.write_by_date, orders, "dws", "dws_trade_user_order_1d"),
-                  partial(self.wh.write_by_date, logins.withColumn("dt", F.col("date_id")), "dwd", "dwd_user_login_inc")])
-        self._fill_days([("dws", "dws_trade_user_order_1d"), ("dwd", "dwd_user_login_inc")], C.day_range(start, end))
+    def carry_state(self, end: str, since: str | None = None) -> None:
+        """Carries user versions, open orders and to-date totals day by day to ``end``, from the first day of history or ``since``.
 
-    def carry_state(self, end: str) -> None:
-        """Carries user versions, open orders and to-date totals from the first day of history to ``end``, day by day."""
-        days = C.day_range(self.first_day, end)
+        Tables whose state before ``since`` is not stored are left out.
+        """
+        since = since or self.first_day
+        before = C.shift(since, -1)
+        steps = {("dim", "dim_user_zip_open"): self.user_zip, ("dwd", "dwd_trade_trade_flow_acc_open"): self.trade_flow,
+                 **{("dws", t): partial(self.carry_total, t) for t in TOTALS}}
 
         def carry(step) -> None:
-            for d in days:
+            for d in C.day_range(since, end):
                 step(d)
 
-        together(partial(carry, step) for step in (self.user_zip, self.trade_flow, *(partial(self.carry_total, t) for t in TOTALS)))
+        together(partial(carry, step) for table, step in steps.items() if since == self.first_day or self.wh.has_partition(*table, before))
+
+    def build_totals_input(self, start: str, end: str) -> None:
+        """Files what has landed and builds the orders per user of every day in [start, end], from which totals are carried."""
+        self.add_landed()
+        orders = S.user_order_1d(self.wh.read("dwd", LINES).drop("dt"), start, end)
+        self.wh.write_range(orders, "dws", "dws_trade_user_order_1d", C.day_range(start, end))
+
+    def fill_state(self, last: str) -> None:
+        """Builds the state of every day up to ``last`` at once, with the rows that carrying it day by day gives."""
+        first, days = self.first_day, C.day_range(self.first_day, last)
+        history = self.wh.stage(D.user_history(self.events.until("user_versions", last)), f"history_{last}")
+        flow = self.wh.stage(self._flow_as_of(last), f"flow_{last}")
+        orders, logins = self.wh.read_days("dws", "dws_trade_user_order_1d", first, last), self.events.until("dwd_user_login_inc", last)
+        built = {
+            ("dim", "dim_user_zip"): history.where(F.col("end_date") < lit_date(C.OPEN_END)).withColumn("dt", F.col("end_date")),
+            ("dim", "dim_user_zip_open"): N.open_user_versions(history, first, last),
+            ("dwd", "dwd_trade_trade_flow_acc"): flow.where(F.col("dt") < lit_date(C.OPEN_END)),
+            ("dwd", "dwd_trade_trade_flow_acc_open"): N.open_orders(flow, first, last),
+            ("dws", "dws_trade_user_order_td"): N.user_order_totals(orders, first, last),
+            ("dws", "dws_user_user_login_td"): N.user_login_totals(logins, first, last),
+        }
+        together(partial(self.wh.write_range, rows, *table, days) for table, rows in built.items())
+
+    def build_all(self, last: str) -> None:
+        """Builds every day of history up to ``last``, reports included."""
+        days = C.day_range(self.first_day, last)
+        self.build_range(self.first_day, last)
+        self.fill_state(last)
+        together(partial(self.summaries_nd, d) for d in days)
+        together(partial(self.write_reports, d) for d in days)
 
     def ensure_history(self, start: str, end: str) -> None:
         self.ensure_raw()
+        changed = self.add_landed()
+        self.correct(changed, end)
         start = max(start, self.first_day)
         missing = [d for d in C.day_range(start, end) if not self.wh.has_partition("meta", "history_built", d)]
         if missing:
@@ -449,6 +435,13 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], day: str) -> DataF
         "table_name", lit_date(day).alias("dt"), "row_count")
 
 
+def as_of(spark: SparkSession, root: str, day: str, name: str = "as-of") -> DailyRun:
+    """A warehouse of its own with what landed up to ``day``, beside the main one, whose raw layer it reads."""
+    main = DailyRun(spark, root)
+    main.ensure_raw()
+    return DailyRun(spark, root, f"{main.wh.location}/{name}-{day}", until=day, raw_location=main.wh.location)
+
+
 def _ensure_history(run: DailyRun, day: str, days_back: int) -> None:
     run.ensure_history(C.shift(day, -days_back), day)
 
@@ -500,7 +493,8 @@ def build_reports_day(spark: SparkSession, root: str, day: str = C.DEFAULT_DAY)
     if not run.wh.has_partition("dwd", "dwd_trade_trade_flow_acc_open", day):
         run.trade_flow(day, rebuild=True)
     run.summaries_nd(day)
-    run.summaries_td(C.shift(day, -1), rebuild=True)
+    if day > run.first_day:
+        run.summaries_td(C.shift(day, -1), rebuild=True)
     run.summaries_td(day, rebuild=True)
     return _counts(spark, run.reports(day), day)
 
@@ -539,20 +533,19 @@ def backfill_date_range(spark: SparkSession, root: str, start: str = C.FIRST_DAY
                         location: str | None = None) -> DataFrame:
     """Builds every report of every day of [start, end] from all input landed up to ``end``.
 
-    Facts and one-day summaries are written for all days at once, state is carried from day to day, and the reports of
-    different days are then independent. Days after the last catalog copy bring late rows only and have no reports.
+    Facts, one-day summaries and state are written for all days at once, and the reports of different days are then
+    independent. Days after the last catalog copy bring late rows only and have no reports.
     Returns the row count of each report and day, 0 for an empty one.
     """
     run = DailyRun(spark, root, location=location)
     run.ensure_raw()
+    if not location and end < run.raw_wh.days("meta", "loaded")[-1]:
+        run = as_of(spark, root, end)
     copied = run.raw.snapshot("sku_info", None, end).agg(F.max("dt")).first()[0]
     last = min(end, copied.isoformat()) if copied else C.shift(start, -1)
     days = C.day_range(start, last)
     if days:
-        run.raw = run.raw.within("0001-01-01", end)
-        run.build_range(run.first_day, last)
-        together([partial(run.carry_state, last), *(partial(run.summaries_nd, d) for d in days)])
-        together(partial(run.write_reports, d) for d in days)
+        run.build_all(last)
     expected = spark.createDataFrame([(d, name) for d in days for name in R_NAMES], "dt string, table_name string")
     expected = expected.withColumn("dt", F.col("dt").cast("date"))
     if not days:
@@ -563,36 +556,48 @@ def backfill_date_range(spark: SparkSession, root: str, start: str = C.FIRST_DAY
     return expected.join(counts, ["dt", "table_name"], "left").fillna(0, ["row_count"])
 
 
-def merge_late_facts(spark: SparkSession, root: str, landing_day: str = C.DEFAULT_DAY,
-                     lateness: int | None = None) -> DataFrame:
-    """Merges order lines that landed on ``landing_day`` into the partitions of their event days by id."""
-    run = DailyRun(spark, root, lateness=lateness)
-    run.ensure_raw()
-    table = "dwd_trade_order_detail_inc"
-    landed_ids = (run.raw.within(landing_day, landing_day).changes("order_detail")
-                  .where(F.col("op_type") == "insert").select(F.col("data.id").cast("string").alias("id")).distinct())
-    # Before the run the fact holds the lines landed before the landing day.
-    earlier = FT.order_detail(run.raw.within("0001-01-01", C.shift(landing_day, -1)))
-    run.wh.write_by_date(run.wh.stage(earlier.withColumn("dt", F.col("date_id")), f"late_base_{landing_day}"),
-                         "dwd", table)
-    candidates = FT.order_detail(run.raw.within("0001-01-01", landing_day))
-    new_rows = run.wh.stage(candidates.join(landed_ids, "id", "left_semi"), f"late_rows_{landing_day}")
-    days = new_rows.select(F.col("date_id").alias("dt")).distinct()
-    before = (run.wh.read("dwd", table).join(days, "dt", "left_semi").groupBy("dt")
-              .agg(F.count(F.lit(1)).alias("rows_before")))
-    before = run.wh.stage(before, f"late_before_{landing_day}")
-    stored_ids = run.wh.read("dwd", table).select("id", "dt")
-    added = (new_rows.withColumn("dt", F.col("date_id")).join(stored_ids, ["id", "dt"], "left_anti")
-             .groupBy("dt").agg(F.count_distinct("id").alias("rows_added")))
-    added = run.wh.stage(added, f"late_added_{landing_day}")
-    stored = run.wh.read("dwd", table).join(days, "dt", "left_semi")
-    merged = stored.join(new_rows.select("id"), "id", "left_anti").unionByName(new_rows.withColumn("dt", F.col("date_id")))
-    run.wh.write_by_date(run.wh.stage(merged, f"late_merged_{landing_day}"), "dwd", table)
-    after = run.wh.read("dwd", table).join(days, "dt", "left_semi").groupBy("dt").agg(
-        F.count(F.lit(1)).alias("rows_after"))
-    out = days.join(before, "dt", "left").join(added, "dt", "left").join(after, "dt", "left").fillna(
-        0, ["rows_before", "rows_added", "rows_after"])
-    return out.select(F.col("dt").alias("date_id"), "rows_before", "rows_added", "rows_after")
+def merge_late_facts(spark: SparkSession, root: str, landing_day: str = C.DEFAULT_DAY) -> DataFrame:
+    """Merges order lines that landed on ``landing_day`` into the partitions of their event days by id.
+
+    Runs on a fact table of its own that holds the lines landed before, so that the counts of ``date_id``, ``rows_before``,
+    ``rows_added`` and ``rows_after`` do not depend on what ran earlier.
+    """
+    run = as_of(spark, root, C.shift(landing_day, -1), f"late-facts-{uuid.uuid4().hex[:12]}")
+    ids = lambda: run.wh.read("dwd", LINES).select("id", "dt")
+    run.events.add([C.shift(landing_day, -1)], only=[LINES])
+    before = run.wh.stage(ids(), "ids_before")
+    run.know(landing_day)
+    run.events.add([landing_day], only=[LINES])
+    landed = (run.raw.within(landing_day, landing_day).changes("order_detail").where(F.col("op_type") == "insert")
+              .select(F.col("data.id").cast("string").alias("id")).distinct())
+    received = ids().join(landed, "id")
+    added = received.join(before, "id", "left_anti").groupBy("dt").agg(F.count(F.lit(1)).alias("rows_added"))
+    out = received.select("dt").distinct().join(added, "dt", "left")
+    for rows, name in ((before, "rows_before"), (ids(), "rows_after")):
+        out = out.join(rows.groupBy("dt").agg(F.count(F.lit(1)).alias(name)), "dt", "left")
+    return out.fillna(0).select(F.col("dt").alias("date_id"), "rows_before", "rows_added", "rows_after")
+
+
+def refresh_late_days(spark: SparkSession, root: str, landing_day: str = "2026-07-13") -> DataFrame:
+    """Loads one landing day into a warehouse that has reported every day before, and corrects all days that it changes.
+
+    Returns the stored orders per province of every day from the earliest order that landed, or line of one, to
+    ``landing_day``. The warehouse lies beside the main one and is built first if need be.
+    """
+    before = C.shift(landing_day, -1)
+    run = as_of(spark, root, before, "reported")
+    if before >= run.first_day and not run.wh.has_partition("meta", "reported", before):
+        run.build_all(before)
+        run._mark(run.wh, "reported", [before])
+    run.know(landing_day)
+    run.run_day(landing_day, rebuild=True)
+    landed = run.raw.within(landing_day, landing_day)
+    happened = reduce(DataFrame.union, (landed.changes(t).where(F.col("op_type") == "insert").select(F.to_date(F.substring("data.create_time", 1, 10)))
+                                        for t in ("order_info", "order_detail")))
+    first = happened.toDF("day").agg(F.min("day")).first()[0]
+    first = max(run.first_day, min(landing_day, first.isoformat())) if first else landing_day
+    stored = report_files.read_report_history(run.wh, "ads_order_by_province")
+    return stored.where(F.col("dt").between(lit_date(first), lit_date(landing_day)))
 
 
 def verify_incremental_state(spark: SparkSession, root: str, day: str = C.DEFAULT_DAY,

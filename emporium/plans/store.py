@@ -13,14 +13,17 @@ The root defaults to a folder under the cluster's shared checkpoint directory
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..parallel import together
 from ..sources import schemas as S
 from ..sources.landing import parse_changes
 
@@ -85,6 +88,25 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(self.path(layer, table)))
 
+    def write_range(self, df: DataFrame, layer: str, table: str, days: list[str]) -> None:
+        """``write_by_date``, after which every one of ``days`` has its partition, if an empty one, so readers see a complete range."""
+        self.write_by_date(df, layer, table)
+        empty = self.spark.createDataFrame([], df.schema)
+        together(partial(self.write_day, empty, layer, table, d) for d in set(days).difference(self.days(layer, table)))
+
+    def replace_days(self, df: DataFrame, layer: str, table: str, days: list[str]) -> None:
+        """Replaces these days by the rows that ``df`` has of them; a day without rows becomes empty."""
+        self.write_by_date(df, layer, table)
+        filled = {r.dt.isoformat() for r in df.select("dt").distinct().collect()}
+        for day in set(days) - filled:
+            self.write_day(df.limit(0), layer, table, day)
+
+    def days(self, layer: str, table: str) -> list[str]:
+        """Days that have a partition, in order."""
+        fs, p = self._fs(self.path(layer, table))
+        names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n[3:] for n in names if re.fullmatch(r"dt=\d{4}-\d\d-\d\d", n))
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialises ``df`` in this run's staging folder and returns it read back (lineage cut)."""
         p = f"{self.location}/_staging/{self.run_id}/{name}"
@@ -143,7 +165,7 @@ class WarehouseSources:
             df = df.where(F.col("dt") >= F.lit(start).cast("date"))
         if end is not None:
             df = df.where(F.col("dt") <= F.lit(end).cast("date"))
-        return df
+        return self._window(df)
 
     def log(self) -> DataFrame:
         return self._window(self._read_or_empty("log", lambda: self._empty(_with_dt(S.LOG_SCHEMA))))
