@@ -2,6 +2,9 @@
 
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from emporium.sources import transfer, tsv
 from emporium.streaming.jobs import stream_source
 
@@ -21,6 +24,39 @@ def test_second_export_replaces_rows_of_the_same_key(spark):
     assert {tuple(r) for r in found} == {("a", None, 2), (None, "x", 2)} and len(found) == 2
 
 
+def test_long_keys_are_refused(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    with pytest.raises(ValueError, match="longer"):
+        transfer.export_keyed(spark, spark.createDataFrame([("a" * 1001, 1)], "k string, n int"), url, "TARGET", ["k"])
+
+
+def test_whole_database_lands_as_plain_lines(spark, tmp_path):
+    """A table with a skewed whole-number key, one of texts without a key, and an empty one."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    numbers = [*range(1, 90), 10**6, 10**12]
+    transfer.execute(spark, url, ["CREATE TABLE numbered (id BIGINT PRIMARY KEY, name VARCHAR(20))", "CREATE TABLE nothing (a INT)",
+                                  "INSERT INTO numbered VALUES " + ", ".join(f"({i}, 'n {i}')" for i in numbers)])
+    texts = [(' "a" ', None, "c\\"), (None, "", "É\\N"), (None, None, None)]
+    spark.createDataFrame(texts, "z string, a string, m string").write.jdbc(url, "texts")
+    assert transfer.find_tables(spark, url) == {"NUMBERED": "ID", "NOTHING": None, "TEXTS": None}
+    for _ in range(2):
+        found = transfer.import_database(spark, url, str(tmp_path), "2026-07-01").collect()
+    assert {str(r.dt) for r in found} == {"2026-07-01"}
+    expected = [("numbered", f"{i}\tn {i}") for i in numbers] + [("texts", "\t".join(x or "" for x in t)) for t in texts]
+    assert sorted((r.table_name, r.line) for r in found) == sorted(expected)
+    parts = transfer.read_table(spark, url, "NUMBERED", "ID", 4).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 4 and max(r[1] for r in parts) < 40
+
+
+def test_shards_are_updated_in_place(spark):
+    url, tables = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", ["S0", "S1", "S2"]
+    for amount in (1, 2, 2):
+        users = spark.createDataFrame([(f"u{i}", amount if i % 2 else None) for i in range(60 * min(amount, 1) + amount)], "user_id string, n int")
+        found = transfer.export_sharded(spark, users, url, tables, "user_id").collect()
+    assert sorted((r.user_id, r.n) for r in found) == sorted(map(tuple, users.collect()))
+    assert {r.shard_table for r in found} == set(tables)
+
+
 def test_streams_read_a_file_or_a_folder(spark, tmp_path):
     spark.range(10).repartition(3).write.parquet(str(tmp_path / "many.parquet"))
     spark.range(10).coalesce(1).write.parquet(str(tmp_path / "part"))
