@@ -41,6 +41,12 @@ def _snap(table: str, fields: list[tuple[str, str]], day: str | None = DAY) -> s
         WHERE {when}src_table = '{table}') WHERE len(f) = {n})"""
 
 
+def _one_name(table: str, names: str) -> str:
+    """One row per id and day, so that a repeated id does not repeat what is joined to it."""
+    order = ", ".join(f"{n.strip()} DESC NULLS LAST" for n in names.split(","))
+    return f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, dt ORDER BY {order}) AS nth FROM {table}) WHERE nth = 1)"
+
+
 FEED = """feed AS (
   SELECT * FROM db_changes
   WHERE CASE WHEN json_valid(data) THEN json_type(data::JSON) = 'OBJECT' ELSE FALSE END
@@ -146,7 +152,7 @@ USKU_1D = f"""usku AS (
                CAST(COALESCE(sum(split_coupon_amount), 0) AS DECIMAL(16,2)) AS coupon_reduce_amount_1d,
                CAST(COALESCE(sum(split_total_amount), 0) AS DECIMAL(16,2)) AS order_total_amount_1d
         FROM lines WHERE date_id BETWEEN DATE '{DAY}' - 29 AND DATE '{DAY}' GROUP BY ALL) l
-  LEFT JOIN sku s ON s.id = l.sku_id AND s.dt = l.date_id
+  LEFT JOIN {_one_name('sku', 'sku_name, category1_id, category1_name, category2_id, category2_name, category3_id, category3_name, tm_id, tm_name')} s ON s.id = l.sku_id AND s.dt = l.date_id
 )"""
 
 USKU_ND = f"""usku_nd AS (
@@ -163,7 +169,7 @@ PROV_1D = f"""prov AS (
   FROM (SELECT date_id, province_id, count(DISTINCT order_id) AS order_count_1d,
                CAST(COALESCE(sum(split_total_amount), 0) AS DECIMAL(16,2)) AS order_total_amount_1d
         FROM lines WHERE date_id BETWEEN DATE '{DAY}' - 29 AND DATE '{DAY}' GROUP BY ALL) l
-  LEFT JOIN province p ON p.id = l.province_id AND p.dt = l.date_id
+  LEFT JOIN {_one_name('province', 'province_name, area_code, iso_code, iso_3166_2')} p ON p.id = l.province_id AND p.dt = l.date_id
 )"""
 
 LOGIN_TD = f"""login_td AS (
