@@ -110,6 +110,7 @@ class DailyRun:
 
     # Dimensions --------------------------------------------------------------------------------
     def dimensions(self, day: str, rebuild: bool = False) -> list[tuple[str, int]]:
+        self.catch_up()
         together(partial(self.wh.write_day, build(self.raw, day), "dim", name, day) for name, build in D.SNAPSHOT_DIMENSIONS.items())
         out = [(name, self._count_day("dim", name, day)) for name in D.SNAPSHOT_DIMENSIONS]
         self.user_zip(day, rebuild)
@@ -146,7 +147,7 @@ class DailyRun:
     # Facts -------------------------------------------------------------------------------------
     def facts(self, day: str, rebuild: bool = False) -> list[tuple[str, int]]:
         """The ten facts of ``day``; whatever has landed is filed first, late rows under their own days."""
-        self.add_landed()
+        self.catch_up()
         self.trade_flow(day, rebuild)
         self.wh.write_day(FT.cart_full(self.raw, day), "dwd", "dwd_trade_cart_full", day)
         counts = [(name, self.events.day(name, day).count()) for name, table in TABLES.items() if table.layer == "dwd"]
@@ -204,13 +205,16 @@ class DailyRun:
         return [(name, self._count_day("dws", name, day)) for name in built]
 
     def summaries_nd(self, day: str) -> list[tuple[str, int]]:
+        self.write_trailing(day)
+        return [(t, self._count_day("dws", t, day)) for t in
+                ("dws_trade_user_sku_order_nd", "dws_trade_province_order_nd")]
+
+    def write_trailing(self, day: str) -> None:
         start = C.shift(day, -29)
         usku = self.wh.read_days("dws", "dws_trade_user_sku_order_1d", start, day)
         prov = self.wh.read_days("dws", "dws_trade_province_order_1d", start, day)
         self.wh.write_day(S.user_sku_order_nd(usku, day), "dws", "dws_trade_user_sku_order_nd", day)
         self.wh.write_day(S.province_order_nd(prov, day), "dws", "dws_trade_province_order_nd", day)
-        return [(t, self._count_day("dws", t, day)) for t in
-                ("dws_trade_user_sku_order_nd", "dws_trade_province_order_nd")]
 
     def summaries_td(self, day: str, rebuild: bool = False) -> list[tuple[str, int]]:
         for table in TOTALS:
@@ -298,34 +302,36 @@ class DailyRun:
         rows = [("ods", f"ods_{r['src_table']}_full", int(r["loaded"])) for r in loaded["snapshots"].collect()]
         rows += [("ods", f"ods_{r['src_table']}_inc", int(r["loaded"])) for r in loaded["feed"].collect()]
         rows += [("ods", "ods_log_inc", int(r["loaded"])) for r in loaded["log"].collect()]
-        self.correct(self.add_landed(again=[day]), C.shift(day, -1))
+        self.catch_up(again=[day])
         rows += [("dim", t, n) for t, n in self.dimensions(day, rebuild)]
         rows += [("dwd", t, n) for t, n in self.facts(day, rebuild)]
         rows += [("dws", t, n) for t, n in self.summaries_1d(day)]
         rows += [("dws", t, n) for t, n in self.summaries_nd(day)]
         rows += [("dws", t, n) for t, n in self.summaries_td(day, rebuild)]
         rows += [("ads", t, n) for t, n in self.reports(day)]
+        self._mark(self.wh, "history_built", [day])
         published = self.publish(day)
         failed = [r["report"] for r in published.collect() if not r["published"]]
         if failed:
             raise RuntimeError(f"reports refused for {day}: {failed}")
         return rows
 
-    def correct(self, changed: dict[str, list[str]], last: str) -> list[str]:
-        """Brings what was built of the changed days, and of those after them up to ``last``, up to date.
+    def catch_up(self, again: list[str] | None = None) -> list[str]:
+        """Files what has landed (see ``add_landed``) and brings what was built of the days that changed, and after them, up to date.
 
         Only the one-day summaries of the days that changed are computed anew. State is carried again from the day before
         the earliest of them, so that no older history is read. Days and tables that were never built stay so. Returns the
         days whose reports were replaced.
         """
-        built = [d for d in self.wh.days("meta", "history_built") if d <= last]
+        changed = self.add_landed(again)
+        built = self.wh.days("meta", "history_built") if changed else []
         touched = sorted({d for days in changed.values() for d in days}.intersection(built))
         if not touched:
             return []
         days = [d for d in built if d >= touched[0]]
         together(partial(self.summaries_1d, d) for d in touched)
         self.carry_state(days[-1], since=days[0])
-        together(partial(self.summaries_nd, d) for d in days if self.wh.has_partition("dws", "dws_trade_user_sku_order_nd", d))
+        together(partial(self.write_trailing, d) for d in days if self.wh.has_partition("dws", "dws_trade_user_sku_order_nd", d))
         reported = [d for d in days if self.wh.exists(report_files.day_path(self.wh, R_NAMES[0], d))]
         together(partial(self.write_reports, d) for d in reported)
         return reported
@@ -340,7 +346,7 @@ class DailyRun:
         src, days = self.raw, C.day_range(start, end)
         together(partial(self.wh.write_range, build(src, start, end), "dim", name, days)
                  for name, build in D.SNAPSHOT_DIMENSIONS.items())
-        self.add_landed()
+        self.catch_up()
         carts = src.snapshot("cart_info", start, end).where(F.col("is_ordered") == "0").select(
             "id", "user_id", "sku_id", "sku_name", "sku_num", "dt")
         self.wh.write_range(carts, "dwd", "dwd_trade_cart_full", days)
@@ -385,7 +391,7 @@ class DailyRun:
 
     def build_totals_input(self, start: str, end: str) -> None:
         """Files what has landed and builds the orders per user of every day in [start, end], from which totals are carried."""
-        self.add_landed()
+        self.catch_up()
         orders = S.user_order_1d(self.wh.read("dwd", LINES).drop("dt"), start, end)
         self.wh.write_range(orders, "dws", "dws_trade_user_order_1d", C.day_range(start, end))
 
@@ -410,13 +416,12 @@ class DailyRun:
         days = C.day_range(self.first_day, last)
         self.build_range(self.first_day, last)
         self.fill_state(last)
-        together(partial(self.summaries_nd, d) for d in days)
+        together(partial(self.write_trailing, d) for d in days)
         together(partial(self.write_reports, d) for d in days)
 
     def ensure_history(self, start: str, end: str) -> None:
         self.ensure_raw()
-        changed = self.add_landed()
-        self.correct(changed, end)
+        self.catch_up()
         start = max(start, self.first_day)
         missing = [d for d in C.day_range(start, end) if not self.wh.has_partition("meta", "history_built", d)]
         if missing:

@@ -12,7 +12,7 @@ from emporium.plans import daily, report_files, tables
 from emporium.plans.events import TABLES
 from emporium.sources.landing import LandingSources
 
-LANDED = "2026-06-09"
+LANDED = "2026-06-05"
 
 
 def rows(df, columns=None):
@@ -25,7 +25,7 @@ def same(stored, direct):
 
 @pytest.fixture(scope="module")
 def landed(spark, data_dir, tmp_path_factory):
-    """Landing tables as they stand on the evening of a day, two orders of which lie a week back.
+    """Landing tables as they stand on the evening of a day, two orders of which lie three days back.
 
     The two late orders, their lines and payments, and a late change of a user are made up from the rows of other days.
     """
@@ -68,13 +68,13 @@ def test_landing_a_day_again_changes_nothing(spark, landed):
 
 
 def test_state_built_at_once_equals_state_carried(spark, landed):
-    run = daily.as_of(spark, landed, "2026-06-09", "carried")
-    run.build_range(run.first_day, "2026-06-09")
+    run = daily.as_of(spark, landed, "2026-06-05", "carried")
+    run.build_range(run.first_day, "2026-06-05")
     kept = [("dim", "dim_user_zip_open"), ("dim", "dim_user_zip"), ("dwd", "dwd_trade_trade_flow_acc_open"), ("dwd", "dwd_trade_trade_flow_acc"),
             *(("dws", t) for t in daily.TOTALS)]
-    run.carry_state("2026-06-09")
+    run.carry_state("2026-06-05")
     carried = {table: rows(run.wh.read(*table)) for table in kept}
-    run.fill_state("2026-06-09")
+    run.fill_state("2026-06-05")
     assert all(sum(found.values()) > 0 for found in carried.values())
     for table in kept:
         assert rows(run.wh.read(*table)) == carried[table], table
