@@ -23,7 +23,7 @@ STOP_WORDS = frozenset((
 #: Characters of scripts other than Latin.
 _OTHER_SCRIPT = re.compile("[\u0370-\u1cff\u1f00-\u1fff\u2e80-\ua4ff\ua800-\uaaff\uabc0-\ud7ff\uf900-\ufaff\ufb1d-\uffdc\U00010000-\U0001cfff\U00020000-\U0003ffff]+")
 #: Elements that never hold main text, those that do not end a block, and those without content.
-DROPPED = frozenset("head script style noscript template nav footer aside select button textarea iframe svg object canvas dialog menu figure".split())
+DROPPED = frozenset("head script style noscript template nav footer aside select button textarea iframe svg object canvas dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements of a page's head; any other one ends it.
@@ -120,14 +120,14 @@ def _is_furniture(tag: str, attributes: str) -> bool:
         FURNITURE.search(_STATE.sub(" ", " ".join(filter(None, x)))) for x in _NAMED.findall(attributes))
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
-    """Text of each block outside page furniture, how many of its characters are links, and whether it is a heading."""
+def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
+    """Text of each block outside page furniture, how many of its characters are links, and whether it is a heading or in an article."""
     steps, elements = _steps(page)
     drops = [False] * len(elements)
     text, linked, dropped, links, heading, articles, at = [], 0, 0, 0, False, 0, 0
 
-    def block() -> tuple[str, int, bool]:
-        return " ".join(html.unescape("".join(text)).split()), linked, heading
+    def block() -> tuple[str, int, bool, bool]:
+        return " ".join(html.unescape("".join(text)).split()), linked, heading, articles > 0
 
     for start, end, tag, closed, opened in steps:
         if start > at and not dropped:
@@ -161,25 +161,25 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
 def main_text(page: str | None, short: int = 70, long: int = 200, few: float = 0.05, links: float = 0.3) -> str:
     """The article of a page: good blocks in page order, joined by one space; empty for null.
 
-    A block with more than ``links`` of link text is bad. One of up to ``short`` characters is undecided, and so is a
-    longer one with less than ``few`` stop words. Two kinds of longer blocks are decided without stop words: those mostly in
-    another script than Latin, for which none are listed, are good; those of ``long`` characters or more with hardly a space,
-    such as encoded data, are bad. Undecided blocks follow their nearest decided neighbours, and are good where these
+    Blocks inside an ``article`` or ``main`` are good. Elsewhere, a block with more than ``links`` of link text is bad, and one of
+    up to ``short`` characters is undecided. A longer one is good if it has ``few`` stop words or more. Without them it is good
+    too, as stop words are listed for some languages only, unless it has ``long`` characters or more with hardly a space and in
+    Latin script, such as encoded data. Undecided blocks follow their nearest decided neighbours, and are good where these
     differ or where no block is decided.
     """
     found = list(blocks(page or ""))
     labels: list[bool | None] = []
-    for text, linked, heading in found:
+    for text, linked, heading, inside in found:
         words = [w.strip(".,;:!?()\"'").lower() for w in text.split()]
         stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-        if linked > links * len(text):
-            labels.append(False)
+        if inside or linked > links * len(text):
+            labels.append(inside)
         elif heading or len(text) <= short:
             labels.append(None)
         else:
             other = 0 if text.isascii() else sum(map(len, _OTHER_SCRIPT.findall(text))) / len(text)
             data = len(text) >= long and stops == 0 and len(words) < len(text) / 40 and other < 0.1
-            labels.append(True if stops >= few or other > 0.5 else False if data else None)
+            labels.append(stops >= few or not data)
     before, after, last = [], [], None
     for label in labels:
         last = label if label is not None else last
@@ -190,7 +190,7 @@ def main_text(page: str | None, short: int = 70, long: int = 200, few: float = 0
         after.append(last)
     good = (label if label is not None else x is not False or y is not False
             for label, x, y in zip(labels, before, reversed(after), strict=True))
-    return " ".join(text for (text, _, _), keep in zip(found, good, strict=True) if keep)
+    return " ".join(text for (text, *_), keep in zip(found, good, strict=True) if keep)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

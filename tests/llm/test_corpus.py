@@ -266,3 +266,18 @@ def test_every_stage_keeps_columns_and_takes_odd_and_empty_tables(spark, tmp_pat
         kept = stage(spark, docs, str(tmp_path))
         assert set(docs.columns) <= set(kept.columns), name
         assert kept.count() > 0 and stage(spark, no_docs, str(tmp_path)).count() == 0, name
+
+
+@pytest.mark.parametrize("article", [
+    "Rano mieszkańcy usłyszeli głośny huk, potem przyjechała straż pożarna, policjanci zamknęli ulicę, autobusy pojechały objazdem przez rynek.",
+    "Kaupungin uusi kirjasto avattiin tänään, kävijöitä riitti aamusta iltaan, lapset löysivät satuhuoneen, aikuiset lukusalin ja kahvilan.",
+    "Sáng nay thành phố mở cửa thư viện mới, nhiều người đến đọc sách, trẻ em nghe kể chuyện, người lớn uống cà phê bên cửa sổ."])
+def test_articles_between_link_lists_stay(article):
+    links = "<ul>" + "".join(f'<li><a href="/{i}">Some other page {i}</a></li>' for i in range(9)) + "</ul>"
+    assert main_text(f"<body>{links}<div><p>{article}</p></div>{links}</body>") == article
+
+
+def test_figures_and_linked_paragraphs_of_an_article_stay():
+    page = """<body><ul><li><a href="/">Home</a></li></ul><article><h1>Title</h1><p><a href="/a">See the report</a></p>
+      <figure><blockquote>A quote.</blockquote><img src="x"><figcaption>A caption.</figcaption></figure></article></body>"""
+    assert main_text(page) == "Title See the report A quote. A caption."
