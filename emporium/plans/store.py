@@ -88,6 +88,13 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(self.path(layer, table)))
 
+    def load(self, df: DataFrame, layer: str, table: str, days: list[str] | None) -> None:
+        """Replaces each of ``days``, also by nothing; without them, the days that the rows name."""
+        if days is None:
+            self.write_by_date(df, layer, table)
+        for day in days or []:
+            self.write_day(df.where(F.col("dt") == F.lit(day).cast("date")), layer, table, day)
+
     def write_range(self, df: DataFrame, layer: str, table: str, days: list[str]) -> None:
         """``write_by_date``, after which every one of ``days`` has its partition, if an empty one, so readers see a complete range."""
         self.write_by_date(df, layer, table)

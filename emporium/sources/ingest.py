@@ -52,10 +52,10 @@ def load_snapshots(wh, landing: LandingSources, days: list[str] | None = None) -
     lines = snapshot_lines(landing, days)
     def load(table: str) -> None:
         rows = parse_snapshot_lines(lines.where(F.col("src_table") == table), table)
-        wh.write_by_date(rows, "ods", f"snapshot_{table}")
+        wh.load(rows, "ods", f"snapshot_{table}", days)
 
     together(partial(load, table) for table in S.SNAPSHOT_COLUMNS)
-    wh.write_by_date(lines.where(~F.col("valid")).select("src_table", "line", "dt"), "quarantine", "snapshot_lines")
+    wh.load(lines.where(~F.col("valid")).select("src_table", "line", "dt"), "quarantine", "snapshot_lines", days)
     return lines.groupBy("src_table", "dt").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("loaded"),
         F.count_if(~F.col("valid")).alias("rejected"))
@@ -67,8 +67,8 @@ def load_change_feed(wh, landing: LandingSources, days: list[str] | None = None)
     cols = ["src_table", "op_type", "ts", "xid", "data", "old", "dt"]
     valid = feed.where("valid").select(*cols).dropDuplicates(cols)
     once = wh.stage(valid, f"feed_{uuid.uuid4().hex}")  # repeats are dropped once for all tables
-    together(partial(wh.write_by_date, parse_changes(once, table), "ods", f"changes_{table}") for table in S.CHANGE_FIELDS)
-    wh.write_by_date(feed.where(~F.col("valid")).select(*cols), "quarantine", "change_records")
+    together(partial(wh.load, parse_changes(once, table), "ods", f"changes_{table}", days) for table in S.CHANGE_FIELDS)
+    wh.load(feed.where(~F.col("valid")).select(*cols), "quarantine", "change_records", days)
     counts = feed.groupBy("src_table", "dt").agg(F.count(F.lit(1)).alias("received"),
                                                  F.count_if("valid").alias("valid_rows"),
                                                  F.count_if(~F.col("valid")).alias("rejected"))
@@ -89,11 +89,11 @@ def load_click_log(wh, landing: LandingSources, days: list[str] | None = None) -
         present = {r["dt"].isoformat() for r in raw.select("dt").distinct().collect()}
         for d in days:
             if d not in present:
-                log.warning("no click-log input for landing day %s; its partition is left as it was", d)
+                log.warning("no click-log input for landing day %s; its partition becomes empty", d)
     cols = [f.name for f in S.LOG_SCHEMA.fields] + ["dt"]
     ok = raw.where(log_accepted()).select(*cols).dropDuplicates(cols)
-    wh.write_by_date(ok, "ods", "log")
-    wh.write_by_date(raw.where(~log_accepted()).select(*cols), "quarantine", "log_lines")
+    wh.load(ok, "ods", "log", days)
+    wh.load(raw.where(~log_accepted()).select(*cols), "quarantine", "log_lines", days)
     counts = raw.groupBy("dt").agg(F.count(F.lit(1)).alias("received"),
                                    F.count_if(~log_accepted()).alias("rejected"))
     loaded = ok.groupBy("dt").agg(F.count(F.lit(1)).alias("loaded"))

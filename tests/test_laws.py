@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from emporium import config as C
 from emporium.plans import tables
+from emporium.plans.store import Warehouse
 from emporium.sources import ingest
+from emporium.sources.landing import LandingSources
 from emporium.streaming import jobs as streams
 
 
@@ -39,7 +41,20 @@ def test_ingest_counts_add_up(spark, data_dir):
     assert bad == 0
     snaps = ingest.ingest_snapshots(spark, root)
     assert snaps.where(F.col("lines") != F.col("loaded") + F.col("rejected")).count() == 0
-    assert snaps.where((F.col("src_table") == "sku_info") & (F.col("rejected") > 0)).count() >= 0
+
+
+def test_a_day_reloaded_without_valid_rows_is_empty(spark, tmp_path):
+    """One copied line and one change record, made up, of which nothing valid is left at the second load."""
+    wh, day = Warehouse(spark, str(tmp_path / "warehouse")), "2026-07-01"
+    for i, (line, data) in enumerate((("1\tNorth\t\t", '{"id": 1}'), ("broken", "broken"))):
+        root = str(tmp_path / str(i))
+        spark.sql(f"select 'base_region' src_table, date'{day}' dt, '{line}' line").write.parquet(f"{root}/shop_snapshot.parquet")
+        spark.sql(f"select date'{day}' dt, '' line").write.parquet(f"{root}/cart_snapshot.parquet")
+        spark.sql(f"select 'user_info' src_table, 'insert' op_type, 1L ts, 1L xid, '{data}' data, string(null) old, date'{day}' dt").write.parquet(
+            f"{root}/db_changes.parquet")
+        ingest.load_snapshots(wh, LandingSources(spark, root), [day])
+        ingest.load_change_feed(wh, LandingSources(spark, root), [day])
+        assert [wh.read("ods", t).count() for t in ("snapshot_base_region", "changes_user_info")] == [1 - i, 1 - i]
 
 
 def test_streams_equal_batch(spark, data_dir):
