@@ -1,8 +1,11 @@
 """Removal of word sequences that stand earlier in the corpus, found by fixed-block anchors.
 
-Every text is cut into blocks of half a window; a repeated window always holds one whole block of its earlier
-occurrence. So the blocks are indexed, every rolling run of block length probes the index, and only windows around a
-hit are extended: compared in full, by a hash of all their words. Touching windows join into maximal exact repeats.
+Every text is cut into blocks of half a window, and every window holds one whole block of its own text. These blocks are
+the index; every rolling run of block length in the corpus probes it. Only windows around a block that was hit more than
+by itself are extended: compared in full, by a hash of all their words. Touching windows join into maximal exact repeats.
+
+Runs and windows are rows of plain numbers. Spark sums and takes minima over them before and after its shuffles, so a
+passage that stands in a third of all texts costs a task no more than any other.
 """
 
 from __future__ import annotations
@@ -16,20 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.exchange import PACKED, bucket_count, names, packed, unpacked
+from emporium.llm.scratch import stored
 from emporium.llm.words import U64, Words, pieces
 
 _LAST = (1 << 63) - 1
+#: Bits left out of a block's name: a wrong hit costs a comparison, not a word.
+_SHORT = U64(16)
+#: What a block adds to its run's sum, beyond 1 for each occurrence.
+_BLOCK = 1 << 40
+#: Rows in one Arrow batch.
+_ROWS = 1 << 18
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Texts of ``docs(doc_id, text)`` without the words covered by a window that also starts earlier.
 
-    Earlier means in a smaller ``doc_id``, or nearer the beginning of the same document; windows are runs of ``window``
+    Earlier means in a smaller ``doc_id``, or nearer the beginning of the same text; windows are runs of ``window``
     words of one document, compared unchanged and on the input. Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept``, the words left, joined by one space. A null text has no words. Documents without an id come after all
-    others and count as one; so do rows that repeat a ``doc_id``, which are not repeats of each other where they agree
-    from the start. Other columns are ignored.
+    others; they are not repeats of each other, nor are rows that repeat a ``doc_id``. Other columns are ignored.
 
     Windows are told apart by 64 bits: among 4 trillion repeated windows about one in ten million is taken by mistake.
     """
@@ -42,62 +50,58 @@ def repeat_digest(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _cut(docs: DataFrame, window: int, text: bool) -> DataFrame:
-    buckets, block = bucket_count(docs), window // 2
+    block = window // 2
     docs = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text")
-    anchors = (docs.mapInArrow(_anchors(window, block, buckets), PACKED).groupBy("bucket")
-               .applyInArrow(_hits, "doc long, found array<long>"))
-    repeats = (docs.join(_gathered(anchors), "doc").mapInArrow(_candidates(window, block, buckets), PACKED)
-               .groupBy("bucket").applyInArrow(_later, "doc long, found array<long>"))
+    runs = docs.mapInArrow(_runs(window, block), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    repeated = stored(runs.where(F.col("n") > _BLOCK + 1).select("run"))
+    hits = docs.mapInArrow(_blocks(window, block), "run long, doc long").join(repeated, "run")
+    marked = docs.join(stored(_by_document(hits, "hits")), "doc", "left")
+    firsts = marked.mapInArrow(_windows(window, block), "run long, doc long").groupBy("run").agg(F.min("doc").alias("doc"))
     kept = "kept string" if text else "kept_sha256 string"
-    return (docs.join(_gathered(repeats), "doc", "left")
-            .mapInArrow(_kept(window, text), f"doc_id long, n_words long, n_removed long, {kept}"))
+    return (marked.join(_by_document(firsts, "firsts"), "doc", "left")
+            .mapInArrow(_kept(window, block, text), f"doc_id long, n_words long, n_removed long, {kept}"))
 
 
-def _gathered(found: DataFrame) -> DataFrame:
+def _by_document(found: DataFrame, name: str) -> DataFrame:
     """One row per document; what it holds is bounded by the document's own length."""
-    return found.groupBy("doc").agg(F.flatten(F.collect_list("found")).alias("found"))
+    return found.groupBy("doc").agg(F.collect_list("run").alias(name))
+
+
+def _rows(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    table = pa.record_batch([pa.array(x.astype(np.int64, copy=False)) for x in columns.values()], list(columns))
+    return (table.slice(at, _ROWS) for at in range(0, len(table), _ROWS))
+
+
+def _block_runs(part: pa.Array, window: int, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All rolling runs of texts that hold a window: names, whether they are blocks, and the index of their text."""
+    words = Words(part)
+    at, hashes, own = words.runs(block)
+    text = np.repeat(np.arange(len(part)), np.diff(own))
+    long = (np.diff(words.first) >= window)[text]
+    return (hashes >> _SHORT).view(np.int64)[long], ((at - words.first[text]) % block == 0)[long], text[long]
+
+
+def _runs(window: int, block: int):
+    """Every rolling run with its occurrences and, in the upper bits, how many of them are blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in pieces(batch["text"]):
+                runs, blocks, _ = _block_runs(part, window, block)
+                order = np.argsort(runs)
+                runs = runs[order]
+                begins = np.flatnonzero(np.diff(runs, prepend=-1))
+                if len(runs):
+                    yield from _rows(run=runs[begins], n=np.add.reduceat(1 + blocks[order] * _BLOCK, begins))
+    return run
 
 
-def _anchors(window: int, block: int, buckets: int):
-    """All rolling runs of block length, those at block borders marked."""
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _blocks(window: int, block: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in pieces(batch["text"]):
-                words = Words(part)
-                at, hashes, own = words.runs(block)
-                count = np.diff(own)
-                long = np.repeat(np.diff(words.first) >= window, count)
-                border = (at - np.repeat(words.first[:-1], count)) % block == 0
-                ids = batch["doc"].slice(row, len(part)).to_numpy().reshape(-1, 1)
-                text = np.repeat(np.arange(len(part)), count)
-                for mark in (True, False):
-                    chosen = long & (border == mark)
-                    yield ids, np.bincount(text[chosen], minlength=len(part)), hashes[chosen], mark
-
-    return lambda batches: packed(found(batches), buckets)
-
-
-def _hits(table: pa.Table) -> pa.Table:
-    """Of one bucket, the runs that occur at a block border and somewhere else as well, by document."""
-    owners, owner, prints, marks, _ = unpacked(table)
-    order = np.argsort(prints)
-    prints, doc, marks = prints[order], owners[owner[order], 0], marks[order]
-    begins = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
-    size = np.diff(begins, append=len(prints))
-    hit = np.repeat((size > 1) & np.logical_or.reduceat(marks, begins), size)
-    bucket = int(table["bucket"][0].as_py()) << 32
-    return _by_document(doc[hit], prints[hit].astype(np.int64) + bucket)
-
-
-def _by_document(doc: np.ndarray, values: np.ndarray) -> pa.Table:
-    order = np.lexsort((values, doc))
-    doc, values = doc[order], values[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (values[1:] != values[:-1])
-    doc, values = doc[new], values[new]
-    begins = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(doc)).astype(np.int32)), pa.array(values))
-    return pa.table({"doc": doc[begins], "found": lists})
+                runs, blocks, text = _block_runs(part, window, block)
+                yield from _rows(run=runs[blocks], doc=batch["doc"].to_numpy()[row + text[blocks]])
+    return run
 
 
 def _lists(column: pa.Array) -> Iterator[np.ndarray]:
@@ -106,56 +110,70 @@ def _lists(column: pa.Array) -> Iterator[np.ndarray]:
     return (values[low:high] for low, high in zip(offsets[:-1], offsets[1:], strict=True))
 
 
-def _candidates(window: int, block: int, buckets: int):
-    """Windows that hold a hit, with their places."""
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _around_hits(batch: pa.RecordBatch, window: int, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every text, the hashes and places of its windows that hold a hit block."""
+    hits = _lists(batch["hits"])
+    for _, part in pieces(batch["text"]):
+        words = Words(part)
+        _, runs, own = words.runs(block)
+        _, hashes, mine = words.runs(window)
+        hashes = hashes.view(np.int64)
+        for i, n in enumerate(np.diff(words.first)):
+            known = next(hits)
+            if n < window or not len(known):
+                yield hashes[:0], np.zeros(0, np.int64)
+                continue
+            blocks = (runs[own[i] : own[i + 1] : block] >> _SHORT).view(np.int64)
+            hit = np.flatnonzero(np.isin(blocks, known)) * block
+            change = np.zeros(n + 2, np.int32)
+            np.add.at(change, np.maximum(hit - (window - block), 0), 1)
+            np.add.at(change, hit + 1, -1)
+            place = np.flatnonzero(np.cumsum(change)[: n - window + 1])
+            yield hashes[mine[i] + place], place
+
+
+def _windows(window: int, block: int):
+    """Windows around hits, each with the first document of the batch that holds it."""
+    def first(found: list[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        runs = np.concatenate([x for _, x in found])
+        doc = np.repeat([d for d, _ in found], [len(x) for _, x in found])
+        order = np.lexsort((doc, runs))
+        runs, doc = runs[order], doc[order]
+        new = np.ones(len(runs), bool)
+        new[1:] = runs[1:] != runs[:-1]
+        return _rows(run=runs[new], doc=doc[new])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = _lists(batch["found"])
-            for row, part in pieces(batch["text"]):
-                words = Words(part)
-                _, anchors, own = words.runs(block)
-                anchors = names(anchors, buckets).view(np.int64)
-                at, hashes, mine = words.runs(window)
-                near, sizes = np.zeros(len(at), bool), np.zeros(len(part), np.int64)
-                for i, n in enumerate(np.diff(words.first)):
-                    known = next(hits)
-                    if n < window:
-                        continue
-                    hit = np.flatnonzero(np.isin(anchors[own[i] : own[i + 1]], known))
-                    change = np.zeros(n + 2, np.int32)
-                    np.add.at(change, np.maximum(hit - (window - block), 0), 1)
-                    np.add.at(change, hit + 1, -1)
-                    around = np.cumsum(change)[: n - window + 1] > 0
-                    near[mine[i] : mine[i + 1]], sizes[i] = around, around.sum()
-                place = at - np.repeat(words.first[:-1], np.diff(mine))
-                ids = batch["doc"].slice(row, len(part)).to_numpy().reshape(-1, 1)
-                yield ids, sizes, hashes[near], False, place[near]
-
-    return lambda batches: packed(found(batches), buckets)
-
-
-def _later(table: pa.Table) -> pa.Table:
-    """Of one bucket, the windows that have an earlier equal, as places by document."""
-    owners, owner, prints, _, place = unpacked(table)
-    doc = owners[owner, 0]
-    order = np.lexsort((place, doc, prints))
-    prints, doc, place = prints[order], doc[order], place[order].astype(np.int64)
-    begins = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
-    first = np.repeat(begins, np.diff(begins, append=len(prints)))
-    later = (doc != doc[first]) | (place != place[first])
-    return _by_document(doc[later], place[later])
-
-
-def _kept(window: int, text: bool):
+            found, size = [], 0
+            for doc, (hashes, _) in zip(batch["doc"].to_pylist(), _around_hits(batch, window, block), strict=True):
+                if len(hashes):
+                    found.append((doc, hashes))
+                    size += len(hashes)
+                if size > 4 * _ROWS:
+                    yield from first(found)
+                    found, size = [], 0
+            if found:
+                yield from first(found)
+    return run
+
+
+def _later(hashes: np.ndarray, places: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Places of the windows that stand in an earlier document or nearer the beginning of this one."""
+    first = np.zeros(len(hashes), bool)
+    first[np.unique(hashes, return_index=True)[1]] = True
+    return places[~(first & np.isin(hashes, firsts))]
+
+
+def _kept(window: int, block: int, text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for body, starts in zip(batch["text"], _lists(batch["found"]), strict=True):
+            for body, found, firsts in zip(batch["text"], _around_hits(batch, window, block), _lists(batch["firsts"]), strict=True):
                 words = (body.as_buffer().to_pybytes() if body.is_valid else b"").split()
-                n = len(words)
+                n, starts = len(words), _later(*found, firsts)
                 if len(starts):
                     change = np.zeros(n + 1, np.int32)
-                    starts = starts[starts <= n - window]
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + window, -1)
                     words = list(compress(words, np.cumsum(change)[:-1] == 0))
