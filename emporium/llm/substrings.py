@@ -4,8 +4,9 @@ Every text is cut into blocks of half a window, and every window holds one whole
 the index; every rolling run of block length in the corpus probes it. Only windows around a block that was hit more than
 by itself are extended: compared in full, by a hash of all their words. Touching windows join into maximal exact repeats.
 
-Runs and windows are rows of plain numbers. Spark sums and takes minima over them before and after its shuffles, so a
-passage that stands in a third of all texts costs a task no more than any other.
+A task sends each run once for some million words, without the places where it stands, and each window once for its first
+document. So a passage that stands in a third of all texts fills no group; its blocks meet the index in a join that Spark
+can split.
 """
 
 from __future__ import annotations
@@ -19,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.exchange import GATHERED, bucket_count, names
 from emporium.llm.scratch import stored
-from emporium.llm.words import U64, Words, pieces
+from emporium.llm.words import Words, pieces
 
 _LAST = (1 << 63) - 1
-#: Bits left out of a block's name: a wrong hit costs a comparison, not a word.
-_SHORT = U64(16)
 #: What a block adds to its run's sum, beyond 1 for each occurrence.
 _BLOCK = 1 << 40
 #: Rows in one Arrow batch.
@@ -50,16 +50,16 @@ def repeat_digest(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _cut(docs: DataFrame, window: int, text: bool) -> DataFrame:
-    block = window // 2
+    block, buckets = window // 2, bucket_count(docs)
     docs = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text")
-    runs = docs.mapInArrow(_runs(window, block), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    repeated = stored(runs.where(F.col("n") > _BLOCK + 1).select("run"))
-    hits = docs.mapInArrow(_blocks(window, block), "run long, doc long").join(repeated, "run")
+    runs = docs.mapInArrow(_runs(window, block, buckets), "bucket int, n long, runs binary")
+    repeated = stored(runs.groupBy("bucket").applyInArrow(_repeated, "run long"))
+    hits = docs.mapInArrow(_blocks(window, block, buckets), "run long, doc long").join(repeated, "run")
     marked = docs.join(stored(_by_document(hits, "hits")), "doc", "left")
-    firsts = marked.mapInArrow(_windows(window, block), "run long, doc long").groupBy("run").agg(F.min("doc").alias("doc"))
+    firsts = marked.mapInArrow(_windows(window, block, buckets), "run long, doc long").groupBy("run").agg(F.min("doc").alias("doc"))
     kept = "kept string" if text else "kept_sha256 string"
     return (marked.join(_by_document(firsts, "firsts"), "doc", "left")
-            .mapInArrow(_kept(window, block, text), f"doc_id long, n_words long, n_removed long, {kept}"))
+            .mapInArrow(_kept(window, block, buckets, text), f"doc_id long, n_words long, n_removed long, {kept}"))
 
 
 def _by_document(found: DataFrame, name: str) -> DataFrame:
@@ -72,34 +72,66 @@ def _rows(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     return (table.slice(at, _ROWS) for at in range(0, len(table), _ROWS))
 
 
-def _block_runs(part: pa.Array, window: int, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _block_runs(part: pa.Array, window: int, block: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All rolling runs of texts that hold a window: names, whether they are blocks, and the index of their text."""
     words = Words(part)
     at, hashes, own = words.runs(block)
     text = np.repeat(np.arange(len(part)), np.diff(own))
     long = (np.diff(words.first) >= window)[text]
-    return (hashes >> _SHORT).view(np.int64)[long], ((at - words.first[text]) % block == 0)[long], text[long]
+    return names(hashes[long], buckets).view(np.int64), ((at - words.first[text]) % block == 0)[long], text[long]
+
+
+def _runs(window: int, block: int, buckets: int):
+    """Rolling runs by bucket, each once with its occurrences (2 for more) and whether one of them is a block."""
+    def summed(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        runs, n = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(runs)
+        runs, begins = _distinct(runs[order])
+        n = np.add.reduceat(n[order], begins) if len(runs) else n
+        n = np.minimum(n % _BLOCK, 2) + _BLOCK * (n >= _BLOCK)
+        for kind in np.unique(n):
+            mine = runs[n == kind]
+            bucket, cuts = _distinct(mine >> 32)
+            rows = np.split(mine.astype(np.uint32), cuts[1:])
+            yield pa.record_batch([pa.array(bucket.astype(np.int32)), pa.array(np.full(len(bucket), kind)),
+                                   pa.array([x.tobytes() for x in rows], pa.binary())], ["bucket", "n", "runs"])
 
-
-def _runs(window: int, block: int):
-    """Every rolling run with its occurrences and, in the upper bits, how many of them are blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             for _, part in pieces(batch["text"]):
-                runs, blocks, _ = _block_runs(part, window, block)
-                order = np.argsort(runs)
-                runs = runs[order]
-                begins = np.flatnonzero(np.diff(runs, prepend=-1))
-                if len(runs):
-                    yield from _rows(run=runs[begins], n=np.add.reduceat(1 + blocks[order] * _BLOCK, begins))
+                runs, blocks, _ = _block_runs(part, window, block, buckets)
+                found.append((runs, 1 + blocks * _BLOCK))
+                size += len(runs)
+                if size > GATHERED:
+                    yield from summed(found)
+                    found, size = [], 0
+        if found:
+            yield from summed(found)
     return run
 
 
-def _blocks(window: int, block: int):
+def _distinct(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of a sorted array of numbers from 0, and where each begins."""
+    begins = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[begins], begins
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """Of one bucket, the runs that are a block somewhere and occur somewhere else as well."""
+    parts = [np.frombuffer(x, np.uint32) for x in table["runs"].to_pylist()]
+    runs, n = np.concatenate(parts), np.repeat(table["n"].to_numpy(), [len(x) for x in parts])
+    order = np.argsort(runs)
+    runs, begins = _distinct(runs[order].astype(np.int64))
+    hit = runs[np.add.reduceat(n[order], begins) > _BLOCK + 1]
+    return pa.table({"run": hit + (table["bucket"][0].as_py() << 32)})
+
+
+def _blocks(window: int, block: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in pieces(batch["text"]):
-                runs, blocks, text = _block_runs(part, window, block)
+                runs, blocks, text = _block_runs(part, window, block, buckets)
                 yield from _rows(run=runs[blocks], doc=batch["doc"].to_numpy()[row + text[blocks]])
     return run
 
@@ -110,7 +142,7 @@ def _lists(column: pa.Array) -> Iterator[np.ndarray]:
     return (values[low:high] for low, high in zip(offsets[:-1], offsets[1:], strict=True))
 
 
-def _around_hits(batch: pa.RecordBatch, window: int, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _around_hits(batch: pa.RecordBatch, window: int, block: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For every text, the hashes and places of its windows that hold a hit block."""
     hits = _lists(batch["hits"])
     for _, part in pieces(batch["text"]):
@@ -123,7 +155,7 @@ def _around_hits(batch: pa.RecordBatch, window: int, block: int) -> Iterator[tup
             if n < window or not len(known):
                 yield hashes[:0], np.zeros(0, np.int64)
                 continue
-            blocks = (runs[own[i] : own[i + 1] : block] >> _SHORT).view(np.int64)
+            blocks = names(runs[own[i] : own[i + 1] : block], buckets).view(np.int64)
             hit = np.flatnonzero(np.isin(blocks, known)) * block
             change = np.zeros(n + 2, np.int32)
             np.add.at(change, np.maximum(hit - (window - block), 0), 1)
@@ -132,7 +164,7 @@ def _around_hits(batch: pa.RecordBatch, window: int, block: int) -> Iterator[tup
             yield hashes[mine[i] + place], place
 
 
-def _windows(window: int, block: int):
+def _windows(window: int, block: int, buckets: int):
     """Windows around hits, each with the first document of the batch that holds it."""
     def first(found: list[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         runs = np.concatenate([x for _, x in found])
@@ -146,7 +178,7 @@ def _windows(window: int, block: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, size = [], 0
-            for doc, (hashes, _) in zip(batch["doc"].to_pylist(), _around_hits(batch, window, block), strict=True):
+            for doc, (hashes, _) in zip(batch["doc"].to_pylist(), _around_hits(batch, window, block, buckets), strict=True):
                 if len(hashes):
                     found.append((doc, hashes))
                     size += len(hashes)
@@ -165,11 +197,11 @@ def _later(hashes: np.ndarray, places: np.ndarray, firsts: np.ndarray) -> np.nda
     return places[~(first & np.isin(hashes, firsts))]
 
 
-def _kept(window: int, block: int, text: bool):
+def _kept(window: int, block: int, buckets: int, text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for body, found, firsts in zip(batch["text"], _around_hits(batch, window, block), _lists(batch["firsts"]), strict=True):
+            for body, found, firsts in zip(batch["text"], _around_hits(batch, window, block, buckets), _lists(batch["firsts"]), strict=True):
                 words = (body.as_buffer().to_pybytes() if body.is_valid else b"").split()
                 n, starts = len(words), _later(*found, firsts)
                 if len(starts):
