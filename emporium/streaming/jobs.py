@@ -10,6 +10,7 @@ by event day, so replaying a batch after a failure replaces what it wrote.
 No watermark is used: records count however late or out of order they come.
 Repeats are removed and results computed from the state table with ordinary
 aggregates, which combine before the shuffle and hold no day's ids in one group.
+Page-view results are computed again only for the days that new records fall on.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import config as C
 from ..functions.columns import date_part, utc_date_of_millis, utc_date_of_seconds
@@ -81,6 +83,23 @@ def _served(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return _stored(wh, wh.path("streams", name), rows)
 
 
+def _served_by_day(wh: Warehouse, name: str, records: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summarises the days with records that no finished run has served; other days are neither read nor written.
+
+    The last batch served is noted after the result is written, so a run that stops in between is made up for by the next.
+    """
+    path, mark = wh.path("stream_records", name), wh.path("stream_served", name)
+    done = wh.spark.read.parquet(mark).agg(F.max("batch")).first()[0] if wh.exists(mark) else -1
+    new = []
+    if wh.exists(path):
+        batches = wh.spark.read.schema(StructType([*records.schema, StructField("batch", LongType())])).parquet(path)
+        new = batches.where(F.col("batch") > done).groupBy("dt").agg(F.max("batch").alias("batch")).collect()
+    table = _served(wh, name, summarise(records.where(F.col("dt").isin([r["dt"] for r in new]))))
+    if new:
+        wh.spark.createDataFrame([(max(r["batch"] for r in new),)], "batch long").write.mode("append").parquet(mark)
+    return table
+
+
 # ----------------------------------------------------------------------------------------------
 # Stream shapes
 
@@ -99,10 +118,11 @@ def log_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_source(spark, root, "app_log").withColumn("rest_hash", F.xxhash64("actions", "displays", "start", "err"))
 
 
-def page_views(spark: SparkSession, root: str, wh: Warehouse, name: str) -> DataFrame:
-    """All page views so far, exact repeats once."""
+def page_views(spark: SparkSession, root: str, wh: Warehouse, name: str, seconds: int = 1) -> DataFrame:
+    """All page views so far, repeats included, by the day on which their window of some ``seconds`` begins."""
     lines = log_stream(spark, root).where(F.col("page.page_id").isNotNull() & F.col("ts").isNotNull())
-    return all_records(lines.select(*LINE, utc_date_of_millis("ts").alias("dt")), wh, name).dropDuplicates(LINE)
+    begin = F.col("ts") - F.pmod("ts", F.lit(1000 * seconds))
+    return all_records(lines.select(*LINE, utc_date_of_millis(begin).alias("dt")), wh, name)
 
 
 # ----------------------------------------------------------------------------------------------
@@ -115,20 +135,24 @@ def stream_window_summary(spark: SparkSession, root: str, seconds: int = 10) ->
     name = f"window_summary_{seconds}s"
     keys = [F.col("common.vc").alias("version_code"), F.col("common.ch").alias("channel"),
             F.col("common.ar").alias("province_id"), F.col("common.is_new").alias("is_new")]
-    windows = page_views(spark, root, wh, name).groupBy(F.window(F.timestamp_millis("ts"), f"{seconds} seconds").alias("w"), *keys).agg(
-        F.count(F.lit(1)).alias("pv_count"), F.count_distinct("common.mid").alias("uv_count"),
-        F.count_distinct("common.sid").alias("sv_count"),
-        F.sum(F.coalesce(F.col("page.during_time").try_cast("bigint"), F.lit(0))).alias("dur_sum"))
-    return _served(wh, name, windows.select(
-        F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "version_code", "channel", "province_id", "is_new",
-        "pv_count", "uv_count", "sv_count", "dur_sum", utc_date_of_millis(F.unix_millis(F.col("w.start"))).alias("dt")))
+
+    def windows(views: DataFrame) -> DataFrame:
+        rows = views.dropDuplicates(LINE).groupBy(F.window(F.timestamp_millis("ts"), f"{seconds} seconds").alias("w"), *keys).agg(
+            F.count(F.lit(1)).alias("pv_count"), F.count_distinct("common.mid").alias("uv_count"),
+            F.count_distinct("common.sid").alias("sv_count"),
+            F.sum(F.coalesce(F.col("page.during_time").try_cast("bigint"), F.lit(0))).alias("dur_sum"))
+        return rows.select(
+            F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "version_code", "channel", "province_id", "is_new",
+            "pv_count", "uv_count", "sv_count", "dur_sum", utc_date_of_millis(F.unix_millis(F.col("w.start"))).alias("dt"))
+
+    return _served_by_day(wh, name, page_views(spark, root, wh, name, seconds), windows)
 
 
 def stream_page_visitor_window(spark: SparkSession, root: str) -> DataFrame:
     """Daily distinct visitors of the home page and of product detail pages."""
-    wh = _workspace(spark, root)
+    wh, name = _workspace(spark, root), "page_visitor_window"
     mid, page = F.col("common.mid"), F.col("page.page_id")
-    return _served(wh, "page_visitor_window", page_views(spark, root, wh, "page_visitor_window").groupBy("dt").agg(
+    return _served_by_day(wh, name, page_views(spark, root, wh, name), lambda views: views.groupBy("dt").agg(
         F.count_distinct(F.when(page == C.PAGE_HOME, mid)).alias("home_uv_count"),
         F.count_distinct(F.when(page == C.PAGE_DETAIL, mid)).alias("good_detail_uv_count")))
 

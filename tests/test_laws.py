@@ -83,3 +83,30 @@ def test_streams_count_records_in_any_order(spark, data_dir, tmp_path):
     assert streams.stream_window_summary(spark, mixed).agg(F.sum("pv_count")).first()[0] == tables.dwd_traffic_page_view_inc(spark, root).count()
     assert streams.stream_register_window(spark, mixed).agg(F.sum("register_count")).first()[0] == tables.dwd_user_register_inc(spark, root).count()
     assert streams.stream_land_raw(spark, mixed).agg(F.sum("rows")).first()[0] == records
+
+
+def test_page_view_streams_rewrite_only_days_with_new_records(spark, tmp_path, monkeypatch):
+    """Four made-up page views on two days; one more of the second day, and a repeat, arrive later."""
+    day = 86_400_000
+
+    def land(*views):
+        rows = ", ".join(f"({ts}L, '{mid}')" for ts, mid in views)
+        spark.sql(f"""select named_struct('ar', '1', 'ba', 'b', 'ch', 'web', 'is_new', '0', 'md', 'm', 'mid', mid, 'os', 'o', 'sid', mid,
+            'uid', '', 'vc', 'v1') common, named_struct('during_time', '5', 'page_id', 'home') page, ts,
+            cast(null as array<string>) actions, cast(null as array<string>) displays, string(null) start, string(null) err,
+            date'2026-07-01' dt from values {rows} t(ts, mid)""").coalesce(1).write.mode("append").parquet(f"{tmp_path}/app_log.parquet")
+
+    written = []
+    write = Warehouse.write_by_date
+    monkeypatch.setattr(Warehouse, "write_by_date", lambda wh, df, layer, table: (
+        written.append({r["dt"].day for r in df.select("dt").distinct().collect()}), write(wh, df, layer, table))[1])
+    run = lambda: {(r["dt"].day, r["home_uv_count"]) for r in streams.stream_page_visitor_window(spark, str(tmp_path)).collect()}
+    windows = lambda: streams.stream_window_summary(spark, str(tmp_path), seconds=7).agg(F.sum("pv_count"), F.count("stt")).first()
+    land((0, "a"), (day - 1, "b"), (day, "a"), (day + 1, "a"))
+    assert run() == {(1, 2), (2, 1)}
+    assert tuple(windows()) == (4, 2)  # the window from 86,394 to 86,401 seconds holds the views on both sides of midnight
+    land((day + 2, "c"), (day, "a"))
+    assert run() == {(1, 2), (2, 2)}
+    assert tuple(windows()) == (5, 2)
+    assert run() == {(1, 2), (2, 2)}
+    assert written == [{1, 2}, {1}, {2}, {1}, set()]
