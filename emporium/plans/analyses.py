@@ -121,6 +121,22 @@ def ads_activity_stats(spark: SparkSession, root: str, day: str = C.DEFAULT_DAY)
         "benefit_rule", "order_count", "order_user_count", "original_amount", "activity_reduce_amount", "total_amount")
 
 
+def ads_search_keyword_stats(spark: SparkSession, root: str, day: str = C.DEFAULT_DAY) -> DataFrame:
+    """Per horizon and keyword: searches, devices, and searches after which the session viewed a product page.
+
+    Keywords are told apart without regard to case and surplus white space. A session's last product view decides for all
+    its searches, so that no session's views are sorted or gathered.
+    """
+    views = FT.page_view(LandingSources(spark, root).log()).where(F.col("date_id") <= lit_date(day))
+    keyword = F.trim(F.regexp_replace(F.lower("page_item"), r"(?U)\s+", " "))
+    searches = views.where((F.col("page_id") == "search") & (F.col("page_item_type") == "keyword")).withColumn("keyword", keyword)
+    details = views.where(F.col("page_id") == C.PAGE_DETAIL).groupBy("session_id").agg(F.max("view_time").alias("last_detail"))
+    found = _recent(searches.where(F.col("keyword") != ""), day).join(details, "session_id", "left")
+    return found.groupBy(lit_date(day).alias("dt"), "recent_days", "keyword").agg(
+        F.count(F.lit(1)).alias("search_count"), F.count_distinct("mid_id").alias("search_user_count"),
+        F.count_if(F.col("last_detail") > F.col("view_time")).alias("detail_count"))
+
+
 def ads_promotion_pos_stats(spark: SparkSession, root: str, day: str = C.DEFAULT_DAY) -> DataFrame:
     """Per horizon and promotion slot: items displayed, page views it led to, and the devices reached by each."""
     src = LandingSources(spark, root)

@@ -106,3 +106,18 @@ def test_displays_and_visits_equal_a_plain_count(spark, data_dir):
     rows = analyses.ads_promotion_pos_stats(spark, root).where("recent_days = 1").collect()
     assert {r.pos_id: (r.display_count, r.display_user_count, r.visit_count) for r in rows} == {
         pos: (shown.get(pos, 0), len(devices.get(pos, set()) - {None}), visits.get(pos, 0)) for pos in shown.keys() | visits.keys()}
+
+
+def test_searches_that_lead_to_a_product(spark, tmp_path):
+    """Made-up searches: one keyword in three spellings, a session without an id, an empty keyword, one a week earlier."""
+    noon = NOON * 1000
+    views = [(noon, "a", "s1", "search", " Red  Shoe"), (noon + 5, "a", "s1", "good_detail", "1"), (noon + 9, "a", "s1", "search", "red shoe"),
+             (noon, None, None, "search", "RED\tSHOE "), (noon + 1, "b", None, "good_detail", "1"), (noon, "b", "s2", "search", "  "),
+             (noon - 7 * 86_400_000, "c", "s3", "search", "hat"), (noon - 7 * 86_400_000 + 1, "c", "s3", "good_detail", "1")]
+    spark.createDataFrame(views, "ts long, mid string, sid string, page string, item string").selectExpr(
+        "named_struct('ar', '1', 'ba', 'b', 'ch', 'web', 'is_new', '0', 'md', 'm', 'mid', mid, 'os', 'o', 'sid', sid, 'uid', '', 'vc', 'v') common",
+        "named_struct('during_time', '5', 'item', item, 'item_type', if(page = 'search', 'keyword', 'sku_id'), 'last_page_id', '', 'page_id', page,"
+        " 'from_pos_id', '', 'from_pos_seq', '', 'refer_id', '') page", "ts", "cast(null as array<string>) actions",
+        "cast(null as array<string>) displays", "string(null) start", "string(null) err", "date'2026-07-15' dt").write.parquet(f"{tmp_path}/app_log.parquet")
+    found = {tuple(r)[1:] for r in analyses.ads_search_keyword_stats(spark, str(tmp_path)).collect()}
+    assert found == {(n, "red shoe", 3, 1, 1) for n in (1, 7, 30)} | {(30, "hat", 1, 1, 1)}
