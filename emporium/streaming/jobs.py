@@ -15,8 +15,9 @@ Page-view results are computed again only for the days that new records fall on.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from .. import config as C
 from ..functions.columns import date_part, utc_date_of_millis, utc_date_of_seconds
 from ..operators import facts as FT
-from ..operators.keyed import first_per_key, last_per_key
+from ..operators.keyed import each_once, first_per_key, last_per_key
+from ..parallel import together
 from ..plans.store import Warehouse, default_location
 from ..sources import schemas as S
 from ..sources.ingest import log_accepted
@@ -35,11 +37,14 @@ from ..sources.landing import feed_validity, typed_payload
 LINE = ["common", "page", "ts", "rest_hash"]
 CHANGE = ["src_table", "op_type", "ts", "xid", "data", "old"]
 
+#: Size of the files that one micro-batch takes in, at least one file. A small batch leaves most machines idle.
+BATCH_BYTES = 1 << 30
+
 
 def stream_source(spark: SparkSession, root: str, table: str) -> DataFrame:
     """An unbounded table over one landing table, which is a file or a folder of files."""
     path = f"{root.rstrip('/')}/{table}.parquet"
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", BATCH_BYTES)
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.getFileStatus(location).isDirectory():
@@ -293,36 +298,34 @@ def stream_split_facts(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _land(batch: DataFrame, batch_id: int, wh: Warehouse, path: str, record: list[str], folders: list[str]) -> None:
-    """Writes the records of a batch that no earlier batch has landed on the same day, each once."""
-    path, name = wh.path("streams", path), F.struct(*record, "dt").alias("record")
-    batch = batch.dropDuplicates([*record, "dt"])
+def _stage(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    return wh.stage(rows, f"stream_{uuid.uuid4().hex}")
+
+
+def _land(batch: DataFrame, batch_id: int, wh: Warehouse, name: str, accepted: Column, folders: list[str]) -> None:
+    """Writes the records of a batch that no earlier batch has landed on the same day, each once; bad ones under ``accepted=false``."""
+    path, landed = wh.path("streams", name), None
     if batch_id and wh.exists(path):
         days = [r["dt"] for r in batch.select("dt").distinct().collect()]
-        landed = wh.spark.read.schema(batch.schema.add("batch", "long")).parquet(path)
+        more = [StructField("row_hash", LongType()), StructField("batch", LongType())]
+        landed = wh.spark.read.schema(StructType([*batch.schema, *more])).parquet(path)
         landed = landed.where((F.col("batch") < batch_id) & (F.col("dt").isin([d for d in days if d is not None]) | F.col("dt").isNull()))
-        batch = batch.withColumn("record", name).join(landed.select(name), "record", "left_anti").drop("record")
-    batch.write.mode("overwrite").partitionBy(*folders).parquet(f"{path}/batch={batch_id}")
+    new = each_once(batch, partial(_stage, wh), landed)
+    new = new.withColumns({"row_hash": F.xxhash64(*batch.columns), "accepted": F.coalesce(accepted, F.lit(False))})
+    new.write.mode("overwrite").partitionBy("accepted", *folders).parquet(f"{path}/batch={batch_id}")
 
 
 def stream_land_raw(spark: SparkSession, root: str) -> DataFrame:
     """Lands both raw streams in per-table, per-day folders, quarantining bad records; exact repeats once."""
     wh = _workspace(spark, root)
-    log, feed = log_stream(spark, root), feed_stream(spark, root)
+    log, feed = stream_source(spark, root, "app_log"), feed_stream(spark, root)
+
+    def land(stream: DataFrame, name: str, accepted: Column, folders: list[str]) -> DataFrame:
+        run_to_end(stream, wh, name, lambda batch, batch_id: _land(batch, batch_id, wh, name, accepted, folders))
+        return _stored(wh, wh.path("streams", name), stream.withColumn("accepted", F.lit(True))).where("accepted")
 
-    def land_log(batch: DataFrame, batch_id: int) -> None:
-        _land(batch.where(log_accepted()), batch_id, wh, "landed_log", LINE, ["dt"])
-        _land(batch.where(~log_accepted()), batch_id, wh, "quarantined_log", LINE, ["dt"])
-
-    def land_feed(batch: DataFrame, batch_id: int) -> None:
-        valid = F.coalesce(feed_validity(batch), F.lit(False))
-        _land(batch.where(valid), batch_id, wh, "landed_feed", CHANGE, ["src_table", "dt"])
-        _land(batch.where(~valid), batch_id, wh, "quarantined_feed", CHANGE, ["src_table", "dt"])
-
-    run_to_end(log, wh, "land_log", land_log)
-    run_to_end(feed, wh, "land_feed", land_feed)
-    landed_log = _stored(wh, wh.path("streams", "landed_log"), log).groupBy("dt").agg(
-        F.count(F.lit(1)).alias("rows")).select(F.lit("log").alias("stream_name"), "dt", "rows")
-    landed_feed = _stored(wh, wh.path("streams", "landed_feed"), feed).groupBy("src_table", "dt").agg(
-        F.count(F.lit(1)).alias("rows")).select(F.col("src_table").alias("stream_name"), "dt", "rows")
-    return landed_log.unionByName(landed_feed)
+    logs, changes = together([partial(land, log, "raw_log", log_accepted(), ["dt"]),
+                              partial(land, feed, "raw_feed", feed_validity(feed), ["src_table", "dt"])])
+    rows = F.count(F.lit(1)).alias("rows")
+    return logs.groupBy(F.lit("log").alias("stream_name"), "dt").agg(rows).unionByName(
+        changes.groupBy(F.col("src_table").alias("stream_name"), "dt").agg(rows))

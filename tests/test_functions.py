@@ -6,9 +6,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from emporium.functions import masking, rules
+from emporium.operators import keyed
 from emporium.operators.keyed import first_per_key, last_per_key
 from emporium.operators.reports import ratio_half_up
 from emporium.operators.sequence import number_within_groups
+from emporium.plans.store import Warehouse
 
 
 def test_masking_valid_and_invalid_values(spark):
@@ -70,3 +72,15 @@ def test_number_within_groups_matches_a_window_across_bucket_edges(spark):
         for i, r in enumerate(seq):
             expected.append((s, r[1], r[2], i + 1, seq[i + 1][2] if i + 1 < len(seq) else None))
     assert got == sorted(expected)
+
+
+def test_each_row_once(spark, tmp_path, monkeypatch):
+    """NULL equals NULL, also inside arrays; with and without rows that are known, and with more repeats than may be sent around."""
+    rows = spark.sql("select * from values (1, array('a', null)), (1, array('a', null)), (null, null), (null, null), (2, array()), (3, null) t(a, b)")
+    known = rows.where("a = 3 or a is null").distinct()
+    stage = lambda df: Warehouse(spark, str(tmp_path)).stage(df, "few")
+    for most in (keyed.MOST_REPEATED, 0):
+        monkeypatch.setattr(keyed, "MOST_REPEATED", most)
+        assert sorted(map(str, keyed.each_once(rows, stage).collect())) == sorted(map(str, rows.distinct().collect()))
+        assert {r.a for r in keyed.each_once(rows, stage, known).collect()} == {1, 2}
+        assert keyed.each_once(rows, stage, known).count() == 2

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from emporium import config as C
 from emporium.plans import tables
-from emporium.plans.store import Warehouse
+from emporium.plans.store import Warehouse, default_location
 from emporium.sources import ingest
 from emporium.sources.landing import LandingSources
 from emporium.streaming import jobs as streams
@@ -110,3 +110,37 @@ def test_page_view_streams_rewrite_only_days_with_new_records(spark, tmp_path, m
     assert tuple(windows()) == (5, 2)
     assert run() == {(1, 2), (2, 2)}
     assert written == [{1, 2}, {1}, {2}, {1}, set()]
+
+
+def _lines(spark, *times):
+    """Made-up click-log lines, one for each time, with one displayed item."""
+    return spark.sql(f"""select named_struct('ar', '1', 'ba', 'b', 'ch', 'web', 'is_new', '0', 'md', 'm', 'mid', 'd', 'os', 'o', 'sid', 's',
+        'uid', '', 'vc', 'v1') common, named_struct('during_time', '5', 'page_id', 'home') page, ts, cast(null as array<string>) actions,
+        array('item') displays, string(null) start, string(null) err, date'2026-07-01' dt from values {", ".join(f"({t})" for t in times)} t(ts)""")
+
+
+def _changes(spark, *ids):
+    """Made-up change records; one without an id is broken."""
+    rows = ", ".join(f"""('{{"id": {i}}}')""" if i else "('broken')" for i in ids)
+    return spark.sql(f"select 'cart_info' src_table, 'insert' op_type, 1L ts, 1L xid, data, string(null) old, date'2026-07-01' dt from values {rows} t(data)")
+
+
+def test_small_files_land_in_one_batch(spark, tmp_path):
+    for i in range(3):
+        _lines(spark, f"{i}L", "9L").coalesce(1).write.mode("append").parquet(f"{tmp_path}/app_log.parquet")
+        _changes(spark, i, 9).coalesce(1).write.mode("append").parquet(f"{tmp_path}/db_changes.parquet")
+    assert {tuple(r)[::2] for r in streams.stream_land_raw(spark, str(tmp_path)).collect()} == {("log", 4), ("cart_info", 3)}
+    batches = Warehouse(spark, default_location(spark, str(tmp_path))).path("streams", "raw_log")
+    assert [r.batch for r in spark.read.parquet(batches).select("batch").distinct().collect()] == [0]
+
+
+def test_records_land_once_over_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    for more in range(2):
+        for i in range(2):
+            _lines(spark, f"{i}L", "9L", "null").coalesce(1).write.mode("append").parquet(f"{tmp_path}/app_log.parquet")
+            _changes(spark, 2 * more + i, 9).coalesce(1).write.mode("append").parquet(f"{tmp_path}/db_changes.parquet")
+        found = {tuple(r)[::2] for r in streams.stream_land_raw(spark, str(tmp_path)).collect()}
+        assert found == {("log", 3), ("cart_info", 2 + 2 * more)}
+    stored = spark.read.parquet(Warehouse(spark, default_location(spark, str(tmp_path))).path("streams", "raw_log"))
+    assert stored.where("not accepted").count() == 1 and stored.select("batch").distinct().count() >= 2
