@@ -282,8 +282,8 @@ def stream_split_facts(spark: SparkSession, root: str) -> DataFrame:
     wh = _workspace(spark, root)
     log, feed = log_stream(spark, root), feed_stream(spark, root)
     feed = feed.where(feed_validity(feed))
-    counts = []
-    for process, stream, condition, key in _split_routes(spark, wh).collect():
+
+    def split(process: str, stream: str, condition: str, key: str | None) -> DataFrame:
         if stream == "log":
             rows, record = log.where(condition).withColumn("dt", utc_date_of_millis("ts")), LINE
             if key in ("displays", "actions"):
@@ -293,9 +293,11 @@ def stream_split_facts(spark: SparkSession, root: str) -> DataFrame:
         else:
             rows = feed.where((F.col("src_table") == stream) & F.expr(condition)).withColumn("record", F.get_json_object("data", "$.id"))
             rows, record = rows.where(F.col("record").isNotNull()).select("record", "data", utc_date_of_seconds("ts").alias("dt")), ["record"]
-        counts.append(all_records(rows, wh, f"split_{process}").select(*record).distinct().agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(process).alias("process"), "rows"))
-    return reduce(DataFrame.unionByName, counts)
+        records = all_records(rows, wh, f"split_{process}").select(*record)
+        records = each_once(records, partial(_stage, wh)) if stream == "log" else records.distinct()
+        return spark.createDataFrame([(process, records.count())], "process string, rows bigint")
+
+    return reduce(DataFrame.unionByName, together(partial(split, *route) for route in _split_routes(spark, wh).collect()))
 
 
 def _stage(wh: Warehouse, rows: DataFrame) -> DataFrame:

@@ -144,3 +144,13 @@ def test_records_land_once_over_several_batches(spark, tmp_path, monkeypatch):
         assert found == {("log", 3), ("cart_info", 2 + 2 * more)}
     stored = spark.read.parquet(Warehouse(spark, default_location(spark, str(tmp_path))).path("streams", "raw_log"))
     assert stored.where("not accepted").count() == 1 and stored.select("batch").distinct().count() >= 2
+
+
+def test_small_files_are_split_in_one_batch(spark, tmp_path):
+    for i in range(3):
+        _lines(spark, f"{i}L", "9L").coalesce(1).write.mode("append").parquet(f"{tmp_path}/app_log.parquet")
+        _changes(spark, i, 9).coalesce(1).write.mode("append").parquet(f"{tmp_path}/db_changes.parquet")
+    found = {r.process: r.rows for r in streams.stream_split_facts(spark, str(tmp_path.resolve())).collect() if r.rows}
+    assert found == {"page": 4, "display": 4, "cart_add": 3}
+    batches = Warehouse(spark, default_location(spark, str(tmp_path))).path("stream_records", "split_display")
+    assert [r.batch for r in spark.read.parquet(batches).select("batch").distinct().collect()] == [0]
