@@ -11,6 +11,7 @@ from emporium.operators.keyed import first_per_key, last_per_key
 from emporium.operators.reports import ratio_half_up
 from emporium.operators.sequence import number_within_groups
 from emporium.plans.store import Warehouse
+from emporium.sources.landing import parse_changes
 
 
 def test_masking_valid_and_invalid_values(spark):
@@ -84,3 +85,14 @@ def test_each_row_once(spark, tmp_path, monkeypatch):
         assert sorted(map(str, keyed.each_once(rows, stage).collect())) == sorted(map(str, rows.distinct().collect()))
         assert {r.a for r in keyed.each_once(rows, stage, known).collect()} == {1, 2}
         assert keyed.each_once(rows, stage, known).count() == 2
+
+
+def test_payload_is_parsed_once(spark):
+    """However many fields are taken out of it; made-up record with a quoted and a bare number, and a bad one."""
+    record = ("order_info", "insert", 1, 1, '{"id": 7, "user_id": "x", "total_amount": "12.50"}', None, dt.date(2026, 7, 1))
+    feed = spark.createDataFrame([record], "src_table string, op_type string, ts long, xid long, data string, old string, dt date")
+    changes = parse_changes(feed, "order_info")
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # data and old
+    data = changes.first().data
+    assert (data.id, data.user_id, data.total_amount, data.order_status) == (7, None, Decimal("12.50"), None)
