@@ -155,9 +155,11 @@ def stream_window_summary(spark: SparkSession, root: str, seconds: int = 10) ->
 
 def stream_page_visitor_window(spark: SparkSession, root: str) -> DataFrame:
     """Daily distinct visitors of the home page and of product detail pages."""
-    wh, name = _workspace(spark, root), "page_visitor_window"
-    mid, page = F.col("common.mid"), F.col("page.page_id")
-    return _served_by_day(wh, name, page_views(spark, root, wh, name), lambda views: views.groupBy("dt").agg(
+    wh, name = _workspace(spark, root), "page_visitors_by_day"
+    views = stream_source(spark, root, "app_log").where(F.col("page.page_id").isNotNull() & F.col("ts").isNotNull())
+    visitors = views.select(F.col("common.mid").alias("mid"), F.col("page.page_id").alias("page_id"), utc_date_of_millis("ts").alias("dt"))
+    mid, page = F.col("mid"), F.col("page_id")  # a repeated line adds no visitor
+    return _served_by_day(wh, name, all_records(visitors, wh, name), lambda views: views.groupBy("dt").agg(
         F.count_distinct(F.when(page == C.PAGE_HOME, mid)).alias("home_uv_count"),
         F.count_distinct(F.when(page == C.PAGE_DETAIL, mid)).alias("good_detail_uv_count")))
 

@@ -154,3 +154,11 @@ def test_small_files_are_split_in_one_batch(spark, tmp_path):
     assert found == {"page": 4, "display": 4, "cart_add": 3}
     batches = Warehouse(spark, default_location(spark, str(tmp_path))).path("stream_records", "split_display")
     assert [r.batch for r in spark.read.parquet(batches).select("batch").distinct().collect()] == [0]
+
+
+def test_visitor_stream_keeps_only_what_it_counts(spark, tmp_path):
+    root = str(tmp_path)
+    _lines(spark, 1, 1, 2).write.parquet(f"{root}/app_log.parquet")
+    assert [r["home_uv_count"] for r in streams.stream_page_visitor_window(spark, root).collect()] == [1]
+    wh = Warehouse(spark, default_location(spark, root))
+    assert set(spark.read.parquet(wh.path("stream_records", "page_visitors_by_day")).columns) == {"mid", "page_id", "batch", "dt"}
