@@ -142,7 +142,7 @@ def stream_window_summary(spark: SparkSession, root: str, seconds: int = 10) ->
             F.col("common.ar").alias("province_id"), F.col("common.is_new").alias("is_new")]
 
     def windows(views: DataFrame) -> DataFrame:
-        rows = views.dropDuplicates(LINE).groupBy(F.window(F.timestamp_millis("ts"), f"{seconds} seconds").alias("w"), *keys).agg(
+        rows = each_once(views.select(*LINE), partial(_stage, wh)).groupBy(F.window(F.timestamp_millis("ts"), f"{seconds} seconds").alias("w"), *keys).agg(
             F.count(F.lit(1)).alias("pv_count"), F.count_distinct("common.mid").alias("uv_count"),
             F.count_distinct("common.sid").alias("sv_count"),
             F.sum(F.coalesce(F.col("page.during_time").try_cast("bigint"), F.lit(0))).alias("dur_sum"))

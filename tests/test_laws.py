@@ -162,3 +162,12 @@ def test_visitor_stream_keeps_only_what_it_counts(spark, tmp_path):
     assert [r["home_uv_count"] for r in streams.stream_page_visitor_window(spark, root).collect()] == [1]
     wh = Warehouse(spark, default_location(spark, root))
     assert set(spark.read.parquet(wh.path("stream_records", "page_visitors_by_day")).columns) == {"mid", "page_id", "batch", "dt"}
+
+
+def test_window_stream_shuffles_hashes_to_drop_repeats(spark, tmp_path, monkeypatch):
+    root, staged = str(tmp_path), []
+    stage = Warehouse.stage
+    monkeypatch.setattr(Warehouse, "stage", lambda wh, df, *names: (staged.append(df.columns), stage(wh, df, *names))[1])
+    _lines(spark, 1, 1, 2).write.parquet(f"{root}/app_log.parquet")
+    assert streams.stream_window_summary(spark, root).agg(F.sum("pv_count")).first()[0] == 2
+    assert staged == [["row_hash"]]
