@@ -1,6 +1,7 @@
 """The stored warehouse against the direct queries: repeated records, late rows, and state built in two ways."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,8 @@ def test_state_built_at_once_equals_state_carried(spark, landed):
             *(("dws", t) for t in daily.TOTALS)]
     run.carry_state("2026-06-05")
     carried = {table: rows(run.wh.read(*table)) for table in kept}
+    staged = [p.name for p in Path(run.wh.location, "_staging", run.wh.run_id).iterdir()]
+    assert not any(name.startswith("user_zip") for name in staged)  # open versions are written once a day, not twice
     run.fill_state("2026-06-05")
     assert all(sum(found.values()) > 0 for found in carried.values())
     for table in kept:
