@@ -87,6 +87,20 @@ def test_each_row_once(spark, tmp_path, monkeypatch):
         assert keyed.each_once(rows, stage, known).count() == 2
 
 
+def test_each_row_once_by_few_columns(spark, tmp_path):
+    """Rows that agree in the hashed columns alone stay apart, and the other columns are not read to find repeats."""
+    rows = spark.sql("select * from values (1, array('a')), (1, array('a')), (1, array('b')), (null, null), (null, null), (2, array('a')) t(a, b)")
+    rows.write.parquet(f"{tmp_path}/rows")
+    rows, plans = spark.read.parquet(f"{tmp_path}/rows"), []
+
+    def stage(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return Warehouse(spark, str(tmp_path)).stage(df, "few")
+
+    assert sorted(map(str, keyed.each_once(rows, stage, by=["a"]).collect())) == sorted(map(str, rows.distinct().collect()))
+    assert "ReadSchema: struct<a:int>" in plans[0]
+
+
 def test_payload_is_parsed_once(spark):
     """However many fields are taken out of it; made-up record with a quoted and a bare number, and a bad one."""
     record = ("order_info", "insert", 1, 1, '{"id": 7, "user_id": "x", "total_amount": "12.50"}', None, dt.date(2026, 7, 1))
